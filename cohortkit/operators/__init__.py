@@ -5,7 +5,6 @@ from cohortkit.operators.analysis import (
     cohort_daily_retention,
     cohort_device_activity,
     cohort_source_reach,
-    rake_cells,
     realized_fraction,
     sample_representativeness,
     sample_scaled_estimates,
@@ -19,6 +18,7 @@ from cohortkit.operators.extraction import (
 )
 from cohortkit.operators.filters import from_source, in_window, on_day, scoped
 from cohortkit.operators.joins import follow_ids, hot_keys, join_by_key
+from cohortkit.operators.raking import rake_cells
 from cohortkit.operators.quality import (
     dedup_exact_rows,
     dedup_redeliveries,

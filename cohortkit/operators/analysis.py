@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortkit.functions.dates import check_window, day_text, week_end
 from cohortkit.functions.hashing import check_fraction, is_drawn
@@ -20,6 +18,7 @@ from cohortkit.functions.ids import normalized_label
 from cohortkit.operators.extraction import cohort_records
 from cohortkit.operators.filters import scoped
 from cohortkit.operators.joins import follow_ids
+from cohortkit.operators.raking import RAKE_SCHEMA, rake_cells
 
 
 def _calendar(spark, start: _dt.date, end: _dt.date, day_col: str = "dt") -> DataFrame:
@@ -175,48 +174,6 @@ def sample_scaled_estimates(
     )
 
 
-RAKE_SCHEMA = T.StructType(
-    [
-        T.StructField("src", T.StringType()),
-        T.StructField("dt", T.DateType()),
-        T.StructField("platform", T.StringType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("iterations", T.IntegerType()),
-        T.StructField("converged", T.BooleanType()),
-    ]
-)
-
-
-def rake_cells(cells: pd.DataFrame, max_iter: int = 100, tol: float = 1e-9) -> pd.DataFrame:
-    """Iterative proportional fitting of one feed-week's cell weights.
-
-    ``cells`` holds one row per (platform, country) cell with the cohort's
-    device count ``n`` and the population's margin totals ``pop_platform``
-    and ``pop_country`` for the cell's two categories. Returns the per-device
-    weight of every cell, such that weighted cohort counts match each
-    population margin that the cohort can reach.
-    """
-    weights = (cells["pop_total"].iloc[0] / cells["n"].sum()) * pd.Series(1.0, index=cells.index)
-    converged, done = False, 0
-    for done in range(1, max_iter + 1):
-        change = 0.0
-        for margin, target in (("platform", "pop_platform"), ("country", "pop_country")):
-            weighted = (cells["n"] * weights).groupby(cells[margin]).transform("sum")
-            goal = cells[target].astype(float)
-            factor = (goal / weighted).where(weighted > 0, 1.0)
-            change = max(change, float((factor - 1.0).abs().max()))
-            weights = weights * factor
-        if change < tol:
-            converged = True
-            break
-    out = cells[["src", "dt", "platform", "country"]].copy()
-    out["weight"] = weights.astype(float)
-    out["iterations"] = done
-    out["converged"] = converged
-    return out
-
-
 def calibrated_weights(
     events: DataFrame,
     start: str | _dt.date,

@@ -21,10 +21,12 @@ from cohortkit.functions.hashing import check_fraction, is_drawn_at
 from cohortkit.operators.extraction import backfill_records, cohort_records, records_for_ids
 from cohortkit.operators.joins import BROADCAST_MAX_IDS
 from cohortkit.operators.sampling import sample_ids
+from cohortkit.operators.snapshots import damaged_snapshots, snapshot_dedup
 from cohortkit.schema import MANIFEST_SCHEMA
 from cohortkit.sources.partitioned import (
     MANIFEST_DIR,
     read_snapshot,
+    read_snapshot_table,
     read_source_dir,
     snapshot_present,
 )
@@ -69,6 +71,20 @@ def record_manifest(
     replace_partition(frame, f"{ids_root.rstrip('/')}/{MANIFEST_DIR}", {"src": source, "dt": end})
 
 
+def record_manifests(spark: SparkSession, ids_root: str, rows: list[tuple], end: _dt.date) -> None:
+    """Record several cohorts of one snapshot date in a single write.
+
+    ``rows`` are manifest rows ``(start, fraction, seed, salt, method, ids,
+    src, dt)``; each source's manifest partition for ``end`` is replaced.
+    """
+    if not rows:
+        return
+    frame = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    names = sorted({r[6] for r in rows})
+    scope = F.col("src").isin(names) & (F.col("dt") == F.lit(end))
+    replace_partitions(frame, f"{ids_root.rstrip('/')}/{MANIFEST_DIR}", scope)
+
+
 @dataclass(frozen=True)
 class CohortJobs:
     """One source's events bound to its snapshot table and its record table.
@@ -277,11 +293,36 @@ def weekly_ids_all_feeds(
     for feed in feeds:
         if feed["src"] not in stored:
             replace_partition(empty, ids_root, {"src": feed["src"], "dt": last})
-        record_manifest(
-            events.sparkSession, ids_root, feed["src"], last, start=first, fraction=feed["fraction"],
-            seed=seed, salt=f"{feed['src']}:{last.isoformat()}", method="hash",
-            ids=stored.get(feed["src"], 0),
-        )
+    record_manifests(
+        events.sparkSession,
+        ids_root,
+        [
+            (first, float(feed["fraction"]), int(seed), f"{feed['src']}:{last.isoformat()}", "hash",
+             int(stored.get(feed["src"], 0)), feed["src"], last)
+            for feed in feeds
+        ],
+        last,
+    )
+    return JobReport(written, ids_root)
+
+
+def repair_snapshots(spark: SparkSession, ids_root: str, key: str = "did") -> JobReport:
+    """Rewrite only the stored snapshots holding repeated or NULL IDs, each ID once.
+
+    The repaired rows are checkpointed before the write, so the job never
+    reads the files it is replacing. A snapshot of only NULL IDs ends
+    present and empty. Returns the number of rows written.
+    """
+    table = read_snapshot_table(spark, ids_root)
+    damaged = damaged_snapshots(table, key).collect()  # one row per damaged partition
+    if not damaged:
+        return JobReport(0, ids_root)
+    scope = None
+    for row in damaged:
+        term = (F.col("src") == F.lit(row["src"])) & (F.col("dt") == F.lit(row["dt"]))
+        scope = term if scope is None else scope | term
+    repaired = snapshot_dedup(table.where(scope), key).checkpoint(eager=True)
+    written = replace_partitions(repaired, ids_root, scope)
     return JobReport(written, ids_root)
 
 
