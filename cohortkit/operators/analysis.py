@@ -184,7 +184,7 @@ def calibrated_weights(
     seed: int = 42,
     salt: str | None = None,
     key: str = "did",
-    max_iter: int = 100,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """Raking weights for a hash-drawn cohort of each feed-week in the window.
 

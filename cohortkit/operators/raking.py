@@ -27,23 +27,29 @@ RAKE_SCHEMA = T.StructType(
 )
 
 
-def rake_cells(cells: pd.DataFrame, max_iter: int = 100, tol: float = 1e-9) -> pd.DataFrame:
+def rake_cells(cells: pd.DataFrame, max_iter: int = 1000, tol: float = 1e-9) -> pd.DataFrame:
     """Iterative proportional fitting of one feed-week's cell weights.
 
     ``cells`` holds one row per (platform, country) cell with the cohort's
-    device count ``n`` and the population's margin totals ``pop_platform``
-    and ``pop_country`` for the cell's two categories. Returns the per-device
-    weight of every cell, such that weighted cohort counts match each
-    population margin that the cohort can reach.
+    device count ``n``, the population totals ``pop_platform`` and
+    ``pop_country`` of the cell's two categories, and the population size
+    ``pop_total``. Population mass in categories the cohort does not reach
+    is spread proportionally over the categories it does, so both margins
+    sum to the population size and the fit is consistent. Returns the
+    per-device weight of every cell.
     """
-    weights = (cells["pop_total"].iloc[0] / cells["n"].sum()) * pd.Series(1.0, index=cells.index)
+    total = float(cells["pop_total"].iloc[0])
+    goals = {}
+    for margin, target in (("platform", "pop_platform"), ("country", "pop_country")):
+        reached = cells.drop_duplicates(margin).set_index(margin)[target].astype(float)
+        goals[margin] = cells[margin].map(reached * (total / reached.sum()))
+    weights = (total / cells["n"].sum()) * pd.Series(1.0, index=cells.index)
     converged, done = False, 0
     for done in range(1, max_iter + 1):
         change = 0.0
-        for margin, target in (("platform", "pop_platform"), ("country", "pop_country")):
+        for margin in ("platform", "country"):
             weighted = (cells["n"] * weights).groupby(cells[margin]).transform("sum")
-            goal = cells[target].astype(float)
-            factor = (goal / weighted).where(weighted > 0, 1.0)
+            factor = goals[margin] / weighted
             change = max(change, float((factor - 1.0).abs().max()))
             weights = weights * factor
         if change < tol:
@@ -54,5 +60,3 @@ def rake_cells(cells: pd.DataFrame, max_iter: int = 100, tol: float = 1e-9) -> p
     out["iterations"] = done
     out["converged"] = converged
     return out
-
-

@@ -79,13 +79,14 @@ def sample_ids(
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
     rows = scoped(events, first, last, source, day_col, source_col).where(F.col(key).isNotNull())
-    with_source = source is not None or keep_source
-    columns = [key] + ([source_col] if with_source else [])
+    # With one named source the source column is constant: de-duplicate the key alone.
+    group = [key] + ([source_col] if keep_source and source is None else [])
     if method == "hash":
         check_key_type(events.schema, key)
-        ids = rows.where(is_drawn(F.col(key), fraction, seed, salt)).select(*columns).distinct()
+        ids = rows.where(is_drawn(F.col(key), fraction, seed, salt)).select(*group).distinct()
     else:
-        ids = rows.select(*columns).distinct().sample(False, fraction, seed)
+        ids = rows.select(*group).distinct().sample(False, fraction, seed)
+    columns = [key] + ([source_col] if source is not None or keep_source else [])
     if source is not None:
         ids = ids.withColumn(source_col, F.lit(source))
     cohort = ids.withColumn(day_col, F.lit(stamp)).select(*columns, day_col)
