@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import check_window, day_text, week_end
@@ -190,41 +190,44 @@ def calibrated_weights(
 
     Each device gets one platform and one country: its most frequent
     normalized ``os`` and ``country`` in the week (ties to the smaller
-    label). Population margins count devices per platform and per country.
-    The cohort is reduced to (platform, country) cells, whose count per
-    feed-week is bounded by the category vocabularies, and each feed-week's
-    cells are raked in one Pandas group; the weights join back to the
-    drawn devices by cell. Rows: ``(did, src, dt, platform, country, weight)``
-    with ``dt`` the week's Saturday.
+    label), from one ``mode`` aggregation that combines map-side. One pass
+    over all devices builds the (platform, country) cell table of
+    population and cohort counts, whose size per feed-week is bounded by
+    the category vocabularies; each feed-week's cells are raked in one
+    Pandas group. The weights then join back to the drawn devices, which
+    are found by a second pass over only the drawn rows. Rows:
+    ``(did, src, dt, platform, country, weight)`` with ``dt`` the week's
+    Saturday.
     """
     fraction = check_fraction(fraction)
     rows = scoped(events, start, end, source).where(F.col(key).isNotNull())
-    rows = rows.select(
-        key, "src", week_end(F.col("dt")).alias("dt"),
-        normalized_label(F.col("os")).alias("platform"),
-        normalized_label(F.col("country")).alias("country"),
-    )
-    devices = None
-    for attribute in ("platform", "country"):
-        counts = rows.groupBy(key, "src", "dt", attribute).agg(F.count(F.lit(1)).alias("n"))
-        modal = counts.groupBy(key, "src", "dt").agg(
-            F.min_by(F.col(attribute), F.struct((-F.col("n")).alias("neg"), F.col(attribute))).alias(attribute)
+    drawn = is_drawn(F.col(key), fraction, seed, salt)
+
+    def devices(frame: DataFrame) -> DataFrame:
+        labelled = frame.select(
+            key, "src", week_end(F.col("dt")).alias("dt"),
+            normalized_label(F.col("os")).alias("platform"),
+            normalized_label(F.col("country")).alias("country"),
         )
-        devices = modal if devices is None else devices.join(modal, [key, "src", "dt"])
-    devices = devices.withColumn("drawn", is_drawn(F.col(key), fraction, seed, salt))
-    pop_platform = devices.groupBy("src", "dt", "platform").agg(F.count(F.lit(1)).alias("pop_platform"))
-    pop_country = devices.groupBy("src", "dt", "country").agg(F.count(F.lit(1)).alias("pop_country"))
-    pop_total = devices.groupBy("src", "dt").agg(F.count(F.lit(1)).alias("pop_total"))
+        return labelled.groupBy(key, "src", "dt").agg(
+            F.mode("platform", deterministic=True).alias("platform"),
+            F.mode("country", deterministic=True).alias("country"),
+        )
+
+    week = Window.partitionBy("src", "dt")
     cells = (
-        devices.where("drawn").groupBy("src", "dt", "platform", "country").agg(F.count(F.lit(1)).alias("n"))
-        .join(pop_platform, ["src", "dt", "platform"])
-        .join(pop_country, ["src", "dt", "country"])
-        .join(pop_total, ["src", "dt"])
+        devices(rows)
+        .groupBy("src", "dt", "platform", "country")
+        .agg(F.count(F.lit(1)).alias("pop_n"), F.count_if(drawn).alias("n"))
+        .withColumn("pop_platform", F.sum("pop_n").over(week.partitionBy("src", "dt", "platform")))
+        .withColumn("pop_country", F.sum("pop_n").over(week.partitionBy("src", "dt", "country")))
+        .withColumn("pop_total", F.sum("pop_n").over(week))
+        .where(F.col("n") > 0)
     )
     weights = cells.groupBy("src", "dt").applyInPandas(
         lambda pdf: rake_cells(pdf, max_iter=max_iter), schema=RAKE_SCHEMA
     )
-    drawn = devices.where("drawn").select(key, "src", "dt", "platform", "country")
-    return drawn.join(weights, ["src", "dt", "platform", "country"]).select(
+    cohort = devices(rows.where(drawn))
+    return cohort.join(weights, ["src", "dt", "platform", "country"]).select(
         key, "src", "dt", "platform", "country", "weight"
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -39,19 +40,23 @@ def rake_cells(cells: pd.DataFrame, max_iter: int = 1000, tol: float = 1e-9) ->
     per-device weight of every cell.
     """
     total = float(cells["pop_total"].iloc[0])
-    goals = {}
+    counts = cells["n"].to_numpy(dtype=float)
+    codes, goals = [], []
     for margin, target in (("platform", "pop_platform"), ("country", "pop_country")):
-        reached = cells.drop_duplicates(margin).set_index(margin)[target].astype(float)
-        goals[margin] = cells[margin].map(reached * (total / reached.sum()))
-    weights = (total / cells["n"].sum()) * pd.Series(1.0, index=cells.index)
+        code, labels = pd.factorize(cells[margin])
+        reached = np.zeros(len(labels))
+        reached[code] = cells[target].to_numpy(dtype=float)
+        codes.append(code)
+        goals.append(reached * (total / reached.sum()))
+    weights = np.full(len(cells), total / counts.sum())
     converged, done = False, 0
     for done in range(1, max_iter + 1):
         change = 0.0
-        for margin in ("platform", "country"):
-            weighted = (cells["n"] * weights).groupby(cells[margin]).transform("sum")
-            factor = goals[margin] / weighted
-            change = max(change, float((factor - 1.0).abs().max()))
-            weights = weights * factor
+        for code, goal in zip(codes, goals):
+            weighted = np.bincount(code, weights=counts * weights, minlength=len(goal))
+            factor = goal / weighted
+            change = max(change, float(np.abs(factor - 1.0).max()))
+            weights = weights * factor[code]
         if change < tol:
             converged = True
             break

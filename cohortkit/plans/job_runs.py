@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.operators.sampling import sample_ids
 from cohortkit.plans.jobs import CohortJobs, backfill, one_shot_cohort, weekly_ids_all_feeds
@@ -104,7 +105,7 @@ def daily_record_backfill(spark: SparkSession, data_dir: str, source: str = "sdk
     tables = FeedTables(spark, data_dir)
     records_root = fresh_path(spark, "backfill")
     backfill(tables.feed_events(), tables.cohort_snapshots(), records_root, source, start, end)
-    schema = FEED_SCHEMA.add("snapshot_dt", "date")
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("snapshot_dt", T.DateType())])
     return spark.read.schema(schema).parquet(records_root).select(*FEED_COLUMNS, "snapshot_dt")
 
 

@@ -15,6 +15,8 @@ for module in (reads, draws, extracts, job_runs, reports):
 RUNS["records_for_ids"] = extracts.records_for_stored_ids
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+# Columns a run fixes; where rows tie on these, any one of them may be returned.
+FIXED_COLUMNS = {"dedup_redeliveries": ["event_id", "received_at", "dt", "src"]}
 
 
 def test_every_sql_has_a_run():
@@ -26,5 +28,8 @@ def test_every_sql_has_a_run():
 def test_run_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     con = duck_connection(data_dir)
-    ok, message = compare(RUNS[name](spark, data_dir), con, (SQL_DIR / f"{name}.sql").read_text())
+    result = RUNS[name](spark, data_dir)
+    if name in FIXED_COLUMNS:
+        result = result.select(*FIXED_COLUMNS[name])
+    ok, message = compare(result, con, (SQL_DIR / f"{name}.sql").read_text())
     assert ok, message
