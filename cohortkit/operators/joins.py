@@ -103,12 +103,19 @@ def follow_ids(
     never match. ``materialize=True`` checkpoints the ID set first, for ID
     sets that are expensive to recompute. The output keeps the columns of
     ``rows`` in their order.
+
+    A semi join ignores repeats on its build side, so a broadcast ID set is
+    not de-duplicated first (its raw count bounds its size); only the shuffle
+    path de-duplicates, to shrink what it moves.
     """
     keys = _keys(key)
     ids = ids.select(*keys)
     for k in keys:
         ids = ids.where(F.col(k).isNotNull())
-    if not keep_duplicates:
-        ids = ids.distinct()
-    how = "inner" if keep_duplicates else "left_semi"
-    return join_by_key(rows, ids, keys, how, materialize=materialize, broadcast_max_rows=broadcast_max_ids)
+    if materialize:
+        ids = ids.checkpoint(eager=True)
+    if keep_duplicates:
+        return join_by_key(rows, ids, keys, "inner", broadcast_max_rows=broadcast_max_ids)
+    if ids.count() <= broadcast_max_ids:
+        return rows.join(F.broadcast(ids), keys, "left_semi").select(*rows.columns)
+    return join_by_key(rows, ids.distinct(), keys, "left_semi", broadcast_max_rows=0)
