@@ -8,7 +8,7 @@ row per map task before any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,25 +26,13 @@ def feed_daily_volume(events: DataFrame, key: str = "did") -> DataFrame:
     )
 
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a row's JSON form: equal rows, and only equal rows, share a digest.
-
-    For a fixed schema the JSON text is an injective encoding of the row
-    (field names are kept, strings are escaped, NULL fields are left out),
-    so the digest stands in for the whole row in groupings at a fraction of
-    its width.
-    """
-    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
-
-
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Per (src, dt): rows, distinct rows over all columns, extra copies, distinct event IDs.
 
-    Rows are grouped by a 256-bit digest instead of their full contents, so
-    the shuffle moves about 100 bytes per distinct row rather than the row.
+    Rows are grouped on all their columns, exactly; copies within a map task
+    are combined before the shuffle, so each distinct row moves once.
     """
-    digested = events.select("src", "dt", "event_id", row_digest(events).alias("row"))
-    distinct_rows = digested.groupBy("src", "dt", "event_id", "row").agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
     per_event = distinct_rows.groupBy("src", "dt", "event_id").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants")
     )

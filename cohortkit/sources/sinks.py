@@ -52,10 +52,16 @@ def _counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]
 
 
 def _shape(df: DataFrame, num_files: int | None, partition_by: Sequence[str]) -> DataFrame:
+    """Lay rows out for a partitioned write.
+
+    Rows are rebalanced by the partition columns, so each output partition
+    is written by as few tasks as its size needs: adaptive execution merges
+    small ones and splits large ones into advisory-size pieces, so a hot
+    partition is never written by a single task. ``num_files`` sets the
+    initial number of write tasks (and so aims the file count).
+    """
     if num_files:
-        # Round-robin: at most num_files files per output partition.
-        return df.repartition(num_files)
-    # Let adaptive execution size the output files per partition.
+        return df.hint("rebalance", num_files, *partition_by)
     return df.hint("rebalance", *partition_by)
 
 
