@@ -125,3 +125,16 @@ def test_catalog_append_never_replaces(spark, sf001, scratch):
     assert append_to_table(frame, table, location=scratch) == frame.count()
     append_to_table(frame, table, location=scratch)
     assert spark.table(table).count() == 2 * frame.count()
+
+
+def test_command_line_jobs(spark, sf001, scratch):
+    from cohortkit.plans.cli import main
+
+    events = FeedTables(spark, sf001).path("feed_events")
+    weekly = main(["weekly-ids", "--events", events, "--source", "bidgrid", "--ids-root", scratch + "/ids",
+                   "--start", "2022-12-11", "--end", "2022-12-17", "--fraction", "0.2"], spark=spark)
+    daily = main(["daily-records", "--events", events, "--source", "bidgrid", "--ids-root", scratch + "/ids",
+                  "--records-root", scratch + "/rec", "--snapshot-date", "2022-12-17", "--day", "2022-12-20"],
+                 spark=spark)
+    assert weekly["rows"] == read_snapshot_table(spark, scratch + "/ids").count() > 0
+    assert daily["rows"] == read_events(spark, scratch + "/rec").count()
