@@ -5,6 +5,7 @@ from cohortkit.operators.analysis import (
     cohort_daily_retention,
     cohort_device_activity,
     cohort_source_reach,
+    id_variant_gap,
     realized_fraction,
     sample_representativeness,
     sample_scaled_estimates,
@@ -63,6 +64,7 @@ __all__ = [
     "fraction_for_target",
     "from_source",
     "hot_keys",
+    "id_variant_gap",
     "id_variant_report",
     "in_window",
     "join_by_key",

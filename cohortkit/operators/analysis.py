@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import check_window, day_text, week_end
 from cohortkit.functions.hashing import check_fraction, is_drawn
-from cohortkit.functions.ids import normalized_label
+from cohortkit.functions.ids import canonical_id, normalized_label
 from cohortkit.operators.extraction import cohort_records
 from cohortkit.operators.filters import scoped
-from cohortkit.operators.joins import follow_ids
+from cohortkit.operators.joins import BROADCAST_MAX_IDS, broadcast_if_small, follow_ids
 from cohortkit.operators.raking import RAKE_SCHEMA, rake_cells
 
 
@@ -94,6 +94,36 @@ def cohort_device_activity(
     )
 
 
+def id_variant_gap(
+    events: DataFrame,
+    cohort_ids: DataFrame,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    key: str = "did",
+) -> DataFrame:
+    """Per source: a cohort's records found by the exact ID match and by the canonical match.
+
+    The canonical match compares IDs with surrounding spaces removed and
+    letters lower-cased, so it also finds a device written differently by
+    another feed (or later by the same one). ``missed_records`` is what the
+    exact extraction leaves out. Both cohorts are counted before they are
+    broadcast.
+    """
+    canonical = "canonical_id"
+    cohort = cohort_ids.where(F.col(key).isNotNull())
+    rows = scoped(events, start, end).where(F.col(key).isNotNull()).select(
+        "src", key, canonical_id(F.col(key)).alias(canonical)
+    )
+    matched = follow_ids(rows, cohort.select(canonical_id(F.col(key)).alias(canonical)), canonical)
+    exact = cohort.select(key).distinct().withColumn("exact", F.lit(True))
+    marked = matched.join(broadcast_if_small(exact, BROADCAST_MAX_IDS), key, "left")
+    report = marked.groupBy("src").agg(
+        F.count_if(F.col("exact").isNotNull()).alias("exact_records"),
+        F.count(F.lit(1)).alias("canonical_records"),
+    )
+    return report.withColumn("missed_records", F.col("canonical_records") - F.col("exact_records"))
+
+
 def realized_fraction(events: DataFrame, fraction: float, seed: int = 42, key: str = "did") -> DataFrame:
     """Per source and week: population, cohort size and the fraction actually drawn.
 

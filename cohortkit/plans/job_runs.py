@@ -18,7 +18,7 @@ from cohortkit.plans.jobs import CohortJobs, backfill, one_shot_cohort, weekly_i
 from cohortkit.plans.requests import run_request_batch
 from cohortkit.schema import FEED_COLUMNS, FEED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from cohortkit.session import fresh_path
-from cohortkit.sources.partitioned import read_events, read_snapshot_table
+from cohortkit.sources.partitioned import read_events, read_manifest, read_snapshot_table
 from cohortkit.sources.sinks import append_to_table, escape_partition_value, write_partitioned
 from cohortkit.sources.tables import FeedTables
 
@@ -118,6 +118,17 @@ def all_sources_weekly_job(spark: SparkSession, data_dir: str, start: str = "202
     return read_snapshot_table(spark, ids_root)
 
 
+def snapshot_manifest_report(spark: SparkSession, data_dir: str, start: str = "2022-12-11",
+                             end: str = "2022-12-17", seed: int = 42) -> DataFrame:
+    """The manifest the all-feeds weekly job records: each cohort's window, draw and size, empty ones too."""
+    tables = FeedTables(spark, data_dir)
+    ids_root = fresh_path(spark, "snapshots")
+    weekly_ids_all_feeds(tables.feed_events(), tables.feed_registry(), ids_root, start, end, seed=seed)
+    return read_manifest(spark, ids_root).select(
+        "src", "dt", "window_start", "fraction", "seed", "salt", "method", "ids"
+    )
+
+
 def write_append(spark: SparkSession, data_dir: str, source: str = "bidgrid", start: str = "2022-12-11",
                  end: str = "2022-12-17", fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """A cohort appended twice to an empty snapshot folder: appends never replace."""

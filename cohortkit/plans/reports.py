@@ -136,3 +136,12 @@ def calibrated_sample_weights(spark: SparkSession, data_dir: str, start: str = "
     """Raking weights matching each feed-week cohort's platform and country margins to the population."""
     return analysis.calibrated_weights(FeedTables(spark, data_dir).feed_events(), start, end, fraction,
                                        seed=seed)
+
+
+def cohort_id_variant_gap(spark: SparkSession, data_dir: str, source: str = "tapstream",
+                          snapshot_date: str = "2022-12-24", start: str = "2022-12-25",
+                          end: str = "2022-12-31") -> DataFrame:
+    """Per feed: a stored cohort's records of a week by exact and by canonical ID, and what exact misses."""
+    tables = FeedTables(spark, data_dir)
+    ids = read_snapshot(spark, tables.path("cohort_snapshots"), source, snapshot_date)
+    return analysis.id_variant_gap(tables.feed_events(), ids, start, end)
