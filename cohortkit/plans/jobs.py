@@ -31,7 +31,6 @@ from cohortkit.sources.partitioned import (
     snapshot_present,
 )
 from cohortkit.sources.sinks import (
-    partition_scope,
     replace_partition,
     replace_partitions,
     write_partitioned,
