@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import check_window
@@ -23,6 +23,7 @@ def records_for_ids(
     source: str | None = None,
     keep_duplicates: bool = False,
     key: str = "did",
+    draw: Column | None = None,
     broadcast_max_ids: int = BROADCAST_MAX_IDS,
     source_col: str = "src",
     day_col: str = "dt",
@@ -32,9 +33,14 @@ def records_for_ids(
     ``source`` limits the records to one source; ``None`` follows the IDs
     into every source. Each matching record appears once, whatever the
     repeats in ``ids``, unless ``keep_duplicates`` asks for plain join
-    semantics (one copy per stored copy of the ID).
+    semantics (one copy per stored copy of the ID). ``draw``, when given, is
+    a row predicate every ID in ``ids`` satisfies (the hash draw that made
+    the cohort); it is applied right after the scan, so records that cannot
+    match are dropped before any exchange.
     """
     rows = scoped(events, start, end if end is not None else start, source, day_col, source_col)
+    if draw is not None:
+        rows = rows.where(draw)
     return follow_ids(rows, ids, key, keep_duplicates=keep_duplicates, broadcast_max_ids=broadcast_max_ids)
 
 

@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import as_day, check_window
-from cohortkit.functions.hashing import check_fraction, is_drawn_at
+from cohortkit.functions.hashing import check_fraction, is_drawn, is_drawn_at
 from cohortkit.operators.extraction import backfill_records, cohort_records, records_for_ids
 from cohortkit.operators.joins import BROADCAST_MAX_IDS
 from cohortkit.operators.sampling import sample_ids
@@ -25,6 +25,7 @@ from cohortkit.operators.snapshots import damaged_snapshots, snapshot_dedup
 from cohortkit.schema import MANIFEST_SCHEMA
 from cohortkit.sources.partitioned import (
     MANIFEST_DIR,
+    read_manifest,
     read_snapshot,
     read_snapshot_table,
     read_source_dir,
@@ -165,11 +166,9 @@ class CohortJobs:
         snap, day = as_day(snapshot_date), as_day(day)
         if not allow_empty and not snapshot_present(self.spark, self.ids_root, self.source, snap):
             raise MissingSnapshot(f"no stored snapshot ({self.source!r}, {snap}) under {self.ids_root}")
-        ids = read_snapshot(self.spark, self.ids_root, self.source, snap, key=self.key) if not allow_empty \
-            else _snapshot_or_empty(self.spark, self.ids_root, self.source, snap, self.key)
-        records = records_for_ids(
-            self.events, ids, day, source=None if all_sources else self.source,
-            keep_duplicates=keep_duplicates, key=self.key, broadcast_max_ids=broadcast_max_ids,
+        records = self.extraction(
+            snap, day, all_sources=all_sources, keep_duplicates=keep_duplicates,
+            broadcast_max_ids=broadcast_max_ids,
         )
         if mode != "replace":
             written = write_partitioned(records, self.records_root, mode=mode, num_files=num_files)
@@ -184,6 +183,52 @@ class CohortJobs:
         return JobReport(written, self.records_root)
 
 
+    def recorded_draw(self, snapshot_date: str | _dt.date, ids: DataFrame) -> Column | None:
+        """The hash draw that made snapshot ``(source, snapshot_date)``, if the manifest proves it.
+
+        The manifest names the draw of the last job that stored the
+        snapshot; it is only trusted when that job used the hash method and
+        its recorded size equals the rows stored now (an appended snapshot
+        may mix draws). Every stored ID then satisfies the returned predicate.
+        """
+        snap = as_day(snapshot_date)
+        try:
+            rows = read_manifest(self.spark, self.ids_root).where(
+                (F.col("src") == F.lit(self.source)) & (F.col("dt") == F.lit(snap))
+            ).collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return None
+        if len(rows) != 1 or rows[0]["method"] != "hash" or rows[0]["ids"] != ids.count():
+            return None
+        entry = rows[0]
+        return is_drawn(F.col(self.key), entry["fraction"], entry["seed"], entry["salt"])
+
+    def extraction(
+        self,
+        snapshot_date: str | _dt.date,
+        day: str | _dt.date,
+        *,
+        all_sources: bool = False,
+        keep_duplicates: bool = False,
+        broadcast_max_ids: int = BROADCAST_MAX_IDS,
+    ) -> DataFrame:
+        """The records ``run_records`` stores, as a lazy DataFrame.
+
+        When the manifest proves which hash draw made the snapshot, that
+        draw filters the day's records right after the scan, so only rows of
+        possibly drawn IDs reach the membership join.
+        """
+        snap = as_day(snapshot_date)
+        ids = _snapshot_or_empty(self.spark, self.ids_root, self.source, snap, self.key)
+        return records_for_ids(
+            self.events, ids, day, source=None if all_sources else self.source,
+            keep_duplicates=keep_duplicates, key=self.key, draw=self.recorded_draw(snap, ids),
+            broadcast_max_ids=broadcast_max_ids,
+        )
+
+
 def _snapshot_or_empty(spark: SparkSession, root: str, source: str, day: _dt.date, key: str) -> DataFrame:
     try:
         return read_snapshot(spark, root, source, day, key=key)

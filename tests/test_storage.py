@@ -13,6 +13,7 @@ from cohortkit.sources import (
     FeedTables,
     partition_dir,
     read_events,
+    read_snapshot,
     read_snapshot_table,
     read_source_dir,
     replace_partition,
@@ -126,3 +127,20 @@ def test_failed_write_leaves_no_files(spark, sf001, scratch):
     root = local(scratch)
     assert not root.exists() or not data_files(root)
     os.makedirs(root, exist_ok=True)
+
+
+def test_recorded_draw_prefilters_the_daily_extraction(spark, sf001, scratch):
+    events = FeedTables(spark, sf001).feed_events()
+    jobs = CohortJobs(events, "bidgrid", scratch + "/ids", scratch + "/rec")
+    jobs.run_ids("2022-12-11", "2022-12-17", 0.2)
+    extraction = jobs.extraction("2022-12-17", "2022-12-20")
+    assert "md5" in extraction._jdf.queryExecution().executedPlan().toString()
+    plain = CohortJobs(events, "bidgrid", scratch + "/ids-copy", scratch + "/rec-copy")
+    write_partitioned(read_snapshot_table(spark, scratch + "/ids"), scratch + "/ids-copy")
+    unfiltered = plain.extraction("2022-12-17", "2022-12-20")
+    assert "md5" not in unfiltered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(extraction.collect()) == sorted(unfiltered.collect())
+    # A second, appended draw makes the manifest's draw unprovable.
+    jobs.run_ids("2022-12-11", "2022-12-17", 0.2, seed=7, mode="append")
+    stored = read_snapshot(spark, scratch + "/ids", "bidgrid", "2022-12-17")
+    assert jobs.recorded_draw("2022-12-17", stored) is None
