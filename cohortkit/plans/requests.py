@@ -74,16 +74,20 @@ def run_request_batch(
     root = out_root.rstrip("/")
     checked = validate_requests(requests, registry).checkpoint(eager=True)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejected")
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    n_valid = valid.count()
-    if n_valid > MAX_REQUESTS:
-        raise ValueError(f"{n_valid} valid requests exceed {MAX_REQUESTS}; split the batch")
+    # The valid requests come to the driver once, capped: they are a small
+    # dimension, and one read gives their count, window bounds and IDs.
+    valid_rows = checked.where(F.col("reason").isNull()).drop("reason").limit(MAX_REQUESTS + 1).collect()
+    if len(valid_rows) > MAX_REQUESTS:
+        raise ValueError(f"more than {MAX_REQUESTS} valid requests; split the batch")
+    n_valid = len(valid_rows)
     snapshot_root, records_root = f"{root}/snapshots", f"{root}/records"
     if n_valid:
-        bounds = valid.agg(
-            F.min("id_from"), F.max("id_to"), F.min("record_from"), F.max("record_to")
-        ).first()
-        ids_scope = F.col("request_id").isin([r[0] for r in valid.select("request_id").collect()])
+        valid = spark.createDataFrame(valid_rows, checked.drop("reason").schema)
+        bounds = (
+            min(r["id_from"] for r in valid_rows), max(r["id_to"] for r in valid_rows),
+            min(r["record_from"] for r in valid_rows), max(r["record_to"] for r in valid_rows),
+        )
+        ids_scope = F.col("request_id").isin([r["request_id"] for r in valid_rows])
         draws = F.broadcast(valid.select("request_id", "src", "id_from", "id_to", "fraction", "seed"))
         rows = events.where(F.col(key).isNotNull() & F.col("dt").between(F.lit(bounds[0]), F.lit(bounds[1])))
         drawn = (
