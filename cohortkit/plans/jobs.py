@@ -25,6 +25,7 @@ from cohortkit.operators.snapshots import damaged_snapshots, snapshot_dedup
 from cohortkit.schema import MANIFEST_SCHEMA
 from cohortkit.sources.partitioned import (
     MANIFEST_DIR,
+    path_exists,
     read_manifest,
     read_snapshot,
     read_snapshot_table,
@@ -192,14 +193,11 @@ class CohortJobs:
         may mix draws). Every stored ID then satisfies the returned predicate.
         """
         snap = as_day(snapshot_date)
-        try:
-            rows = read_manifest(self.spark, self.ids_root).where(
-                (F.col("src") == F.lit(self.source)) & (F.col("dt") == F.lit(snap))
-            ).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        if not path_exists(self.spark, f"{self.ids_root.rstrip('/')}/{MANIFEST_DIR}"):
             return None
+        rows = read_manifest(self.spark, self.ids_root).where(
+            (F.col("src") == F.lit(self.source)) & (F.col("dt") == F.lit(snap))
+        ).collect()
         if len(rows) != 1 or rows[0]["method"] != "hash" or rows[0]["ids"] != ids.count():
             return None
         entry = rows[0]
@@ -230,12 +228,9 @@ class CohortJobs:
 
 
 def _snapshot_or_empty(spark: SparkSession, root: str, source: str, day: _dt.date, key: str) -> DataFrame:
-    try:
+    if path_exists(spark, root):
         return read_snapshot(spark, root, source, day, key=key)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], f"`{key}` string")
+    return spark.createDataFrame([], f"`{key}` string")
 
 
 def store_source_ids(

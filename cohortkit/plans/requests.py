@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import strict_day
 from cohortkit.functions.hashing import is_drawn_at
 from cohortkit.operators.joins import BROADCAST_MAX_IDS, broadcast_if_small, join_by_key
+from cohortkit.sources.partitioned import path_exists
 from cohortkit.sources.sinks import replace_partitions
 
 MAX_REQUESTS = 100_000
@@ -121,11 +122,9 @@ def run_request_batch(
         )
     counts = None
     for name, path in (("cohort_size", snapshot_root), ("record_count", records_root)):
-        try:
+        if path_exists(spark, path):
             stored = spark.read.parquet(path).groupBy("request_id").agg(F.count(F.lit(1)).alias(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        else:
             stored = spark.createDataFrame([], f"request_id bigint, {name} bigint")
         counts = stored if counts is None else counts.join(stored, "request_id", "full")
     ok = F.col("reason").isNull()

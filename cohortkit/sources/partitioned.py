@@ -14,6 +14,18 @@ from cohortkit.schema import FEED_SCHEMA, MANIFEST_SCHEMA, SNAPSHOT_SCHEMA
 MANIFEST_DIR = "_manifest"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system.
+
+    Lets jobs tell a table that is not written yet from a failed read
+    without running (and logging) a failing query.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_events(spark: SparkSession, root: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """Read a partitioned event table from its root.
 
@@ -80,13 +92,13 @@ def snapshot_present(spark: SparkSession, root: str, source: str, day: str | _dt
     job that stored it records it (the only trace an empty cohort leaves).
     """
     day = as_day(day)
+    if not path_exists(spark, root):
+        return False
     rows = read_snapshot_table(spark, root).where((F.col("src") == source) & (F.col("dt") == F.lit(day)))
     if rows.limit(1).count() > 0:
         return True
-    try:
-        manifest = read_manifest(spark, root)
-        return manifest.where((F.col("src") == source) & (F.col("dt") == F.lit(day))).limit(1).count() > 0
-    except Exception as err:  # no manifest folder under this root
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    manifest_root = f"{root.rstrip('/')}/{MANIFEST_DIR}"
+    if not path_exists(spark, manifest_root):
+        return False
+    manifest = read_manifest(spark, root)
+    return manifest.where((F.col("src") == source) & (F.col("dt") == F.lit(day))).limit(1).count() > 0

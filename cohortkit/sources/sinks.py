@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cohortkit.sources.partitioned import path_exists
+
 PARTITION_COLUMNS = ("src", "dt")
 
 # Characters that Hive-style partition directory names escape as %XX.
@@ -122,14 +124,11 @@ def replace_partitions(
     are cleared. Partitions outside the scope are never touched.
     """
     spark = df.sparkSession
-    try:
+    present: set[tuple] = set()
+    if path_exists(spark, root):
         stored = spark.read.schema(df.select(*partition_by).schema).parquet(root)
         # Only partition columns are read: answered from directory names.
         present = {tuple(r) for r in stored.where(scope).select(*partition_by).distinct().collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        present = set()
     observation = Observation("partitions")
     out = _shape(df, num_files, partition_by).observe(
         observation,
