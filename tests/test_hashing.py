@@ -70,3 +70,37 @@ def test_seed_and_salt_change_the_draw(spark):
     c = {r.k for r in df.where(is_drawn(F.col("k"), 0.2, 42, "week-2")).collect()}
     assert a != b and a != c
     assert len(a & c) < 0.5 * len(a)
+
+
+def python_draw(key, fraction, seed, salt=None):
+    """The draw rule computed directly with hashlib, as an independent statement."""
+    import hashlib
+    import math
+
+    if key is None:
+        return False
+    text = f"{seed}:{salt}:{key}" if salt is not None else f"{seed}:{key}"
+    point = int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16)
+    return point < math.floor(fraction * 2**32)
+
+
+def test_draw_matches_hashlib_on_generated_keys(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up keys: any text, including spaces, quotes and non-ASCII letters.
+    keys = st.one_of(st.none(), st.text(max_size=40))
+
+    @settings(max_examples=20, deadline=None)
+    @given(
+        st.lists(keys, min_size=1, max_size=60),
+        st.floats(min_value=0.0, max_value=1.0),
+        st.integers(min_value=0, max_value=10**6),
+        st.one_of(st.none(), st.text(alphabet="abc:-0123456789", max_size=12)),
+    )
+    def check(batch, fraction, seed, salt):
+        frame = spark.createDataFrame([(i, k) for i, k in enumerate(batch)], "i int, k string")
+        got = {r.i: r.d for r in frame.select("i", is_drawn(F.col("k"), fraction, seed, salt).alias("d")).collect()}
+        assert got == {i: python_draw(k, fraction, seed, salt) for i, k in enumerate(batch)}
+
+    check()

@@ -36,11 +36,13 @@ def snapshot(spark, rows):
 
 
 def test_partition_dir_matches_spark_layout(spark, scratch):
-    frame = snapshot(spark, [("x", "o'reach", D(2022, 12, 20)), ("y", "007", D(2022, 12, 20)),
-                             ("z", "a=b/c%", D(2022, 12, 21))])
+    # Made-up source names with every kind of character a directory name escapes.
+    names = ["o'reach", "007", "a=b/c%", "x#y?z:w", "sp ace", "ünï", 'q"[]^{}*\\']
+    frame = snapshot(spark, [(str(i), name, D(2022, 12, 20)) for i, name in enumerate(names)])
     write_partitioned(frame, scratch)
-    for src, day in (("o'reach", D(2022, 12, 20)), ("007", D(2022, 12, 20)), ("a=b/c%", D(2022, 12, 21))):
-        assert local(partition_dir(scratch, {"src": src, "dt": day})).is_dir()
+    for name in names:
+        assert local(partition_dir(scratch, {"src": name, "dt": D(2022, 12, 20)})).is_dir(), name
+    assert sorted(r.src for r in read_snapshot_table(spark, scratch).collect()) == sorted(names)
 
 
 def test_round_trip_keeps_text_sources_and_nested_payload(spark, sf001, scratch):
