@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def session() -> SparkSession:
+    """The submitted session, with the settings the jobs are designed around."""
     builder = SparkSession.builder.appName("cohortkit")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -90,6 +91,7 @@ def session() -> SparkSession:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> dict:
+    """Run one command; print and return its JSON summary."""
     args = _parser().parse_args(argv)
     spark = spark or session()
     if args.command == "weekly-ids":

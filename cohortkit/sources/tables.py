@@ -26,6 +26,7 @@ class FeedTables:
         self.data_dir = data_dir.rstrip("/")
 
     def path(self, table: str) -> str:
+        """The Parquet path of one table in the folder."""
         return f"{self.data_dir}/{table}.parquet"
 
     def _read(self, table: str, schema) -> DataFrame:
