@@ -138,3 +138,22 @@ def test_command_line_jobs(spark, sf001, scratch):
                  spark=spark)
     assert weekly["rows"] == read_snapshot_table(spark, scratch + "/ids").count() > 0
     assert daily["rows"] == read_events(spark, scratch + "/rec").count()
+
+
+def test_command_line_batch_commands(spark, sf001, scratch):
+    from cohortkit.plans.cli import main
+
+    tables = FeedTables(spark, sf001)
+    events = tables.path("feed_events")
+    feeds = main(["all-feeds-weekly", "--events", events, "--registry", tables.path("feed_registry"),
+                  "--ids-root", scratch + "/ids", "--start", "2022-12-11", "--end", "2022-12-17"], spark=spark)
+    assert feeds["rows"] == read_snapshot_table(spark, scratch + "/ids").count() > 0
+    fill = main(["backfill", "--events", events, "--ids-root", tables.path("cohort_snapshots"),
+                 "--records-root", scratch + "/fill", "--source", "sdkmesh",
+                 "--start", "2022-12-18", "--end", "2022-12-24"], spark=spark)
+    assert fill["rows"] == spark.read.parquet(scratch + "/fill").count()
+    batch = main(["request-batch", "--events", events, "--requests", tables.path("sampling_requests"),
+                  "--registry", tables.path("feed_registry"), "--out-root", scratch + "/req"], spark=spark)
+    assert 0 < batch["ok"] < batch["requests"]
+    repaired = main(["repair-snapshots", "--ids-root", scratch + "/ids"], spark=spark)
+    assert repaired["rows"] == 0
