@@ -23,7 +23,8 @@ def test_a_busy_id_is_not_favoured(spark, sf001):
     events = FeedTables(spark, sf001).feed_events()
     base = ids(sample_ids(events, *WEEK, 0.2, source="bidgrid"))
     one = events.where(F.col("src") == "bidgrid").where(F.col("did").isNotNull()).limit(1)
-    heavier = events.unionByName(one.crossJoin(spark.range(50)).drop("id"))
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+    heavier = events.unionByName(copies)
     assert ids(sample_ids(heavier, *WEEK, 0.2, source="bidgrid")) == base
 
 
