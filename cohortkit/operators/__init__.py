@@ -17,7 +17,7 @@ from cohortkit.operators.extraction import (
     records_for_ids,
     snapshot_for_each_day,
 )
-from cohortkit.operators.filters import from_source, in_window, on_day, scoped
+from cohortkit.operators.filters import from_source, in_window, normalize_day_column, on_day, scoped
 from cohortkit.operators.joins import follow_ids, hot_keys, join_by_key
 from cohortkit.operators.raking import rake_cells
 from cohortkit.operators.quality import (
@@ -70,6 +70,7 @@ __all__ = [
     "join_by_key",
     "late_arrival_report",
     "missing_snapshots",
+    "normalize_day_column",
     "on_day",
     "population",
     "rake_cells",

@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.functions.dates import as_day, check_window
 
@@ -44,3 +45,23 @@ def scoped(
     """Rows in a window, of one source or (``source=None``) of all."""
     rows = in_window(df, start, end, day_col)
     return rows if source is None else from_source(rows, source, source_col)
+
+
+def normalize_day_column(df: DataFrame, day_col: str = "dt") -> DataFrame:
+    """Give ``day_col`` the date type, whatever type the input stores it as.
+
+    A timestamp is cut to its date, so a closed window keeps the whole last
+    day (comparing a timestamp with a day stops at its midnight). A string
+    must read ``yyyy-MM-dd``; anything else fails the query rather than
+    silently leaving rows out of every window.
+    """
+    dtype = df.schema[day_col].dataType
+    if isinstance(dtype, T.DateType):
+        return df
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        day = F.to_date(F.col(day_col))
+    elif isinstance(dtype, T.StringType):
+        day = F.to_date(F.col(day_col), "yyyy-MM-dd")
+    else:
+        raise TypeError(f"cannot read {day_col!r} of type {dtype.simpleString()} as a day")
+    return df.withColumn(day_col, day)

@@ -102,3 +102,19 @@ def test_payload_passes_through(spark):
     assert out[0].tags == ["t1"] and float(out[0].amount) == 12.5
     assert records_for_ids(events, ids, "2018-09-18", source="o").count() == 0
     assert records_for_ids(events.where(F.col("src") == "007"), ids, "2018-09-18").count() == 1
+
+
+def test_day_column_of_other_types(spark):
+    import datetime as _dt
+
+    from cohortkit.operators import normalize_day_column
+
+    # Made-up rows whose day is stored as a timestamp late in the window's last day, and as text.
+    stamped = spark.createDataFrame([("a", "s1", _dt.datetime(2018, 9, 15, 23, 30))], "did string, src string, dt timestamp")
+    texts = spark.createDataFrame([("a", "s1", "2018-09-15")], "did string, src string, dt string")
+    for frame in (stamped, texts):
+        cohort = sample_ids(normalize_day_column(frame), "2018-09-09", "2018-09-15", 1.0, source="s1")
+        assert [r.did for r in cohort.collect()] == ["a"]
+    bad = spark.createDataFrame([("a", "s1", "15/09/2018")], "did string, src string, dt string")
+    with pytest.raises(Exception):
+        normalize_day_column(bad).collect()
