@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m cohortkit.plans.cli weekly-ids --events /feeds/events --source bidgrid \\
+    spark-submit --py-files cohortkit.zip cohortkit/plans/cli.py weekly-ids --events /feeds/events --source bidgrid \\
         --ids-root /shared/snapshots --start 2022-12-11 --end 2022-12-17 --fraction 0.05
     python -m cohortkit.plans.cli daily-records --events /feeds/events --source bidgrid \\
         --ids-root /shared/snapshots --records-root /shared/samples \\
