@@ -5,6 +5,7 @@ from cohortkit.operators.analysis import (
     cohort_daily_retention,
     cohort_device_activity,
     cohort_source_reach,
+    cross_feed_presence,
     id_variant_gap,
     realized_fraction,
     sample_representativeness,
@@ -55,6 +56,7 @@ __all__ = [
     "cohort_device_activity",
     "cohort_records",
     "cohort_source_reach",
+    "cross_feed_presence",
     "damaged_snapshots",
     "dedup_exact_rows",
     "dedup_redeliveries",

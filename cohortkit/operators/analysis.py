@@ -124,6 +124,19 @@ def id_variant_gap(
     return report.withColumn("missed_records", F.col("canonical_records") - F.col("exact_records"))
 
 
+def cross_feed_presence(events: DataFrame, key: str = "did") -> DataFrame:
+    """Per Sunday-to-Saturday week: how many devices were seen in exactly k feeds.
+
+    Tells whether following a cohort into all feeds finds anything beyond
+    its own feed. Counts per (week, ID) first, which combines map-side.
+    """
+    seen = events.where(F.col(key).isNotNull()).select(
+        week_end(F.col("dt")).alias("dt"), key, "src"
+    ).distinct()
+    per_device = seen.groupBy("dt", key).agg(F.count(F.lit(1)).cast("int").alias("feeds"))
+    return per_device.groupBy("dt", "feeds").agg(F.count(F.lit(1)).alias("devices"))
+
+
 def realized_fraction(events: DataFrame, fraction: float, seed: int = 42, key: str = "did") -> DataFrame:
     """Per source and week: population, cohort size and the fraction actually drawn.
 

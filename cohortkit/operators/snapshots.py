@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,33 +33,35 @@ def damaged_snapshots(snapshots: DataFrame, key: str = "did") -> DataFrame:
     return catalog.where(F.col("repeated") | (F.col("null_count") > 0)).select("src", "dt")
 
 
-def snapshot_overlap(snapshots: DataFrame, key: str = "did") -> DataFrame:
+def snapshot_overlap(snapshots: DataFrame, key: str = "did", by: Sequence[str] = ("src",)) -> DataFrame:
     """Carry-over between each source's consecutive stored snapshots.
 
-    Each snapshot date is paired with the previous stored date of its
-    source (a missing week is spanned). ``common`` counts IDs in both,
-    found by an equi-join on ``(src, date, id)``, never by pairing IDs.
+    Each snapshot date is paired with the previous stored date of its group
+    (a source by default; a missing week is spanned). ``common`` counts IDs
+    in both, found by an equi-join on ``(group, date, id)``, never by pairing
+    IDs.
     """
-    ids = snapshots.where(F.col(key).isNotNull()).select("src", "dt", key).distinct()
-    by_source = Window.partitionBy("src").orderBy("dt")
+    group = list(by)
+    ids = snapshots.where(F.col(key).isNotNull()).select(*group, "dt", key).distinct()
+    ordered = Window.partitionBy(*group).orderBy("dt")
     pairs = (
-        snapshots.select("src", "dt").distinct()
-        .withColumn("prev_dt", F.lag("dt").over(by_source))
+        snapshots.select(*group, "dt").distinct()
+        .withColumn("prev_dt", F.lag("dt").over(ordered))
         .where(F.col("prev_dt").isNotNull())
     )
-    sizes = ids.groupBy("src", "dt").agg(F.count(F.lit(1)).alias("n"))
-    current = ids.join(pairs, ["src", "dt"], "inner")
-    previous = ids.select("src", F.col("dt").alias("prev_dt"), key)
-    common = current.join(previous, ["src", "prev_dt", key], "left_semi").groupBy("src", "dt").agg(
+    sizes = ids.groupBy(*group, "dt").agg(F.count(F.lit(1)).alias("n"))
+    current = ids.join(pairs, [*group, "dt"], "inner")
+    previous = ids.select(*group, F.col("dt").alias("prev_dt"), key)
+    common = current.join(previous, [*group, "prev_dt", key], "left_semi").groupBy(*group, "dt").agg(
         F.count(F.lit(1)).alias("common")
     )
     report = (
-        pairs.join(sizes.select("src", F.col("dt").alias("prev_dt"), F.col("n").alias("prev_ids")),
-                   ["src", "prev_dt"], "left")
-        .join(sizes.select("src", "dt", F.col("n").alias("ids")), ["src", "dt"], "left")
-        .join(common, ["src", "dt"], "left")
+        pairs.join(sizes.select(*group, F.col("dt").alias("prev_dt"), F.col("n").alias("prev_ids")),
+                   [*group, "prev_dt"], "left")
+        .join(sizes.select(*group, "dt", F.col("n").alias("ids")), [*group, "dt"], "left")
+        .join(common, [*group, "dt"], "left")
         .select(
-            "src", "prev_dt", "dt",
+            *group, "prev_dt", "dt",
             F.coalesce("prev_ids", F.lit(0)).alias("prev_ids"),
             F.coalesce("ids", F.lit(0)).alias("ids"),
             F.coalesce("common", F.lit(0)).alias("common"),

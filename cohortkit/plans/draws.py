@@ -85,3 +85,24 @@ def fraction_for_target_size(spark: SparkSession, data_dir: str, source: str = "
                              seed: int = 42) -> DataFrame:
     """The smallest fraction (in steps of 1/10000) whose feed-week cohort reaches a target size."""
     return sampling.fraction_for_target(_events(spark, data_dir), start, end, target, source=source, seed=seed)
+
+
+def cohort_redraw_overlap(spark: SparkSession, data_dir: str, source: str = "panelkit",
+                          first_day: str = "2022-12-04", last_day: str = "2023-01-14",
+                          fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Week-over-week carry-over of a feed's weekly cohorts, salted redraw beside stable panel.
+
+    A salted redraw should keep about ``fraction`` of last week's drawn IDs
+    that are seen again; a stable panel keeps all of them.
+    """
+    from pyspark.sql import functions as F
+
+    from cohortkit.operators.snapshots import snapshot_overlap
+
+    events = _events(spark, data_dir)
+    cohorts = None
+    for method, redraw in (("salted", True), ("stable", False)):
+        weekly = sampling.weekly_cohorts(events, source, first_day, last_day, fraction, seed=seed, redraw=redraw)
+        weekly = weekly.withColumn("method", F.lit(method))
+        cohorts = weekly if cohorts is None else cohorts.unionByName(weekly)
+    return snapshot_overlap(cohorts, by=("src", "method"))

@@ -145,3 +145,8 @@ def cohort_id_variant_gap(spark: SparkSession, data_dir: str, source: str = "tap
     tables = FeedTables(spark, data_dir)
     ids = read_snapshot(spark, tables.path("cohort_snapshots"), source, snapshot_date)
     return analysis.id_variant_gap(tables.feed_events(), ids, start, end)
+
+
+def cross_feed_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the number of devices seen in exactly k feeds."""
+    return analysis.cross_feed_presence(FeedTables(spark, data_dir).feed_events())
