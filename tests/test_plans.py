@@ -67,3 +67,15 @@ def test_hot_keys_find_the_placeholder_id(spark, sf001):
     hot = {r.did for r in hot_keys(events, "did", share=0.05, sample_fraction=0.5).collect()}
     assert "00000000-0000-0000-0000-000000000000" in hot
     assert len(hot) <= 20
+
+
+def test_backfill_shuffle_path_matches_broadcast(spark, sf001):
+    from cohortkit.operators import backfill_records
+
+    tables = FeedTables(spark, sf001)
+    events, snaps = tables.feed_events(), tables.cohort_snapshots()
+    broadcast = backfill_records(events, snaps, "sdkmesh", "2022-12-18", "2023-01-14")
+    shuffled = backfill_records(events, snaps, "sdkmesh", "2022-12-18", "2023-01-14", broadcast_max_ids=0)
+    assert "Union" in plan(shuffled)
+    assert broadcast.count() == shuffled.count() > 0
+    assert broadcast.exceptAll(shuffled).count() == 0
