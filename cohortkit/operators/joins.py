@@ -40,11 +40,11 @@ def hot_keys(rows: DataFrame, key: str | Sequence[str], share: float = HOT_SHARE
         term = F.col(k).isNotNull()
         not_null = term if not_null is None else not_null & term
     sample = rows.select(*keys).where(not_null).sample(False, sample_fraction, seed)
-    total = sample.count()
-    if total == 0:
-        return sample.limit(0)
     counts = sample.groupBy(*keys).count()
-    return counts.where(F.col("count") >= F.lit(share * total)).select(*keys).checkpoint(eager=True)
+    # The total is a scalar subquery over the same counts; Spark reuses the
+    # exchange, so the sample is scanned once.
+    total = counts.select(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= F.lit(share) * total).select(*keys).checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
