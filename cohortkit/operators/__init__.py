@@ -7,6 +7,7 @@ from cohortkit.operators.analysis import (
     cohort_source_reach,
     cross_feed_presence,
     id_variant_gap,
+    placeholder_share,
     realized_fraction,
     sample_representativeness,
     sample_scaled_estimates,
@@ -74,6 +75,7 @@ __all__ = [
     "missing_snapshots",
     "normalize_day_column",
     "on_day",
+    "placeholder_share",
     "population",
     "rake_cells",
     "read_feed_validated",

@@ -124,6 +124,33 @@ def id_variant_gap(
     return report.withColumn("missed_records", F.col("canonical_records") - F.col("exact_records"))
 
 
+def placeholder_share(
+    events: DataFrame,
+    snapshots: DataFrame,
+    placeholder: str,
+    key: str = "did",
+) -> DataFrame:
+    """For stored cohorts holding a placeholder ID: the share of their next week's records it takes.
+
+    A cohort stored for Saturday S is followed into its own feed's records
+    of S+1 .. S+7. Each record is keyed to the Saturday before its week, so
+    matching is one equi-join on (feed, Saturday, ID) rather than a range
+    join; the placeholder, a hot key, is split off by the join.
+    """
+    stored = snapshots.where(F.col(key).isNotNull()).select("src", "dt", key).distinct()
+    holding = stored.where(F.col(key) == F.lit(placeholder)).select("src", "dt")
+    cohorts = stored.join(holding, ["src", "dt"], "left_semi")
+    rows = events.where(F.col(key).isNotNull()).select(
+        "src", key, F.date_sub(week_end(F.col("dt")), 7).alias("cohort_dt")
+    )
+    matched = follow_ids(rows, cohorts.withColumnRenamed("dt", "cohort_dt"), ["src", "cohort_dt", key])
+    report = matched.groupBy("src", F.col("cohort_dt").alias("dt")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col(key) == F.lit(placeholder)).alias("placeholder_records"),
+    )
+    return report.withColumn("placeholder_share", F.col("placeholder_records") / F.col("records"))
+
+
 def cross_feed_presence(events: DataFrame, key: str = "did") -> DataFrame:
     """Per Sunday-to-Saturday week: how many devices were seen in exactly k feeds.
 

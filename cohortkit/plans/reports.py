@@ -150,3 +150,11 @@ def cohort_id_variant_gap(spark: SparkSession, data_dir: str, source: str = "tap
 def cross_feed_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, the number of devices seen in exactly k feeds."""
     return analysis.cross_feed_presence(FeedTables(spark, data_dir).feed_events())
+
+
+def cohort_placeholder_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For stored cohorts holding the all-zero opted-out ID, the share of next week's records it takes."""
+    from cohortkit.functions.ids import ZEROED_ID
+
+    tables = FeedTables(spark, data_dir)
+    return analysis.placeholder_share(tables.feed_events(), tables.cohort_snapshots(), ZEROED_ID)
