@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import as_day, check_window
 from cohortkit.functions.hashing import check_fraction, is_drawn, is_drawn_at
 from cohortkit.operators.extraction import backfill_records, cohort_records, records_for_ids
-from cohortkit.operators.joins import BROADCAST_MAX_IDS
+from cohortkit.operators.joins import BROADCAST_MAX_IDS, broadcast_if_small
 from cohortkit.operators.sampling import sample_ids
 from cohortkit.operators.snapshots import damaged_snapshots, snapshot_dedup
 from cohortkit.schema import MANIFEST_SCHEMA
@@ -39,6 +39,8 @@ from cohortkit.sources.sinks import (
 )
 
 SNAPSHOT_FILES = 50
+# Partition lists up to this size are broadcast.
+MAX_PARTITIONS = 100_000
 
 
 class MissingSnapshot(LookupError):
@@ -353,15 +355,13 @@ def repair_snapshots(spark: SparkSession, ids_root: str, key: str = "did") -> Jo
     present and empty. Returns the number of rows written.
     """
     table = read_snapshot_table(spark, ids_root)
-    damaged = damaged_snapshots(table, key).collect()  # one row per damaged partition
-    if not damaged:
+    # One row per damaged snapshot partition: a catalog-sized list.
+    damaged = damaged_snapshots(table, key).checkpoint(eager=True)
+    if damaged.isEmpty():
         return JobReport(0, ids_root)
-    scope = None
-    for row in damaged:
-        term = (F.col("src") == F.lit(row["src"])) & (F.col("dt") == F.lit(row["dt"]))
-        scope = term if scope is None else scope | term
-    repaired = snapshot_dedup(table.where(scope), key).checkpoint(eager=True)
-    written = replace_partitions(repaired, ids_root, scope)
+    owned = table.join(broadcast_if_small(damaged, MAX_PARTITIONS), ["src", "dt"], "left_semi")
+    repaired = snapshot_dedup(owned, key).checkpoint(eager=True)
+    written = replace_partitions(repaired, ids_root, damaged)
     return JobReport(written, ids_root)
 
 

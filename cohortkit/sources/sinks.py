@@ -109,15 +109,17 @@ def replace_partition(df: DataFrame, root: str, values: dict, num_files: int | N
 def replace_partitions(
     df: DataFrame,
     root: str,
-    scope: Column,
+    scope: Column | DataFrame,
     *,
     num_files: int | None = None,
     partition_by: Sequence[str] = PARTITION_COLUMNS,
 ) -> int:
     """Make the partitions selected by ``scope`` hold exactly the rows of ``df``.
 
-    ``scope`` is a predicate on the partition columns naming the partitions
-    the caller owns, and ``df`` must only hold rows inside it. Partitions that
+    ``scope`` names the partitions the caller owns: a predicate on the
+    partition columns, or a DataFrame of partition values (for long lists,
+    matched by a semi join instead of a long disjunction). ``df`` must only
+    hold rows inside it. Partitions that
     receive rows are replaced by one dynamic-overwrite write, which also
     observes which partitions it filled (a set no larger than the number of
     partitions written). Existing partitions in scope that received no rows
@@ -128,7 +130,11 @@ def replace_partitions(
     if path_exists(spark, root):
         stored = spark.read.schema(df.select(*partition_by).schema).parquet(root)
         # Only partition columns are read: answered from directory names.
-        present = {tuple(r) for r in stored.where(scope).select(*partition_by).distinct().collect()}
+        if isinstance(scope, DataFrame):
+            owned = stored.join(scope.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        else:
+            owned = stored.where(scope)
+        present = {tuple(r) for r in owned.select(*partition_by).distinct().collect()}
     observation = Observation("partitions")
     out = _shape(df, num_files, partition_by).observe(
         observation,
