@@ -1,9 +1,9 @@
 """The request batch: run every queued sampling request in one set of Spark jobs.
 
 Requests are validated with column expressions. All valid requests are then
-drawn together: the request table (counted, then broadcast) is joined to the
-events on the source, each row is tested with its own request's fraction and
-seed, and the drawn ``(request, id)`` pairs are stored. Records follow by an
+drawn together: the requests, expanded to one row per day of their ID
+windows (counted, then broadcast), are joined to the events on source and day,
+each row is tested with its own request's fraction and seed, and the drawn ``(request, id)`` pairs are stored. Records follow by an
 equi-join on the ID and a filter on each request's record window, so the
 whole batch costs a few scans of the feed however many requests it holds.
 """
@@ -21,6 +21,7 @@ from cohortkit.sources.sinks import replace_partitions
 
 MAX_REQUESTS = 100_000
 MAX_FEEDS = 100_000
+MAX_REQUEST_DAYS = 1_000_000
 REQUEST_PARTITIONS = ("request_id", "src", "dt")
 
 
@@ -89,12 +90,18 @@ def run_request_batch(
             min(r["record_from"] for r in valid_rows), max(r["record_to"] for r in valid_rows),
         )
         ids_scope = F.col("request_id").isin([r["request_id"] for r in valid_rows])
-        draws = F.broadcast(valid.select("request_id", "src", "id_from", "id_to", "fraction", "seed"))
+        # One row per (request, source, day) of its ID window, so the feed is
+        # matched by an equi-join on (src, dt) rather than a range test
+        # against every request of the feed. Its size is the sum of the
+        # window lengths; it is counted before it is broadcast.
+        request_days = valid.select(
+            "request_id", "src", "fraction", "seed",
+            F.explode(F.sequence(F.col("id_from"), F.col("id_to"))).alias("dt"),
+        )
         rows = events.where(F.col(key).isNotNull() & F.col("dt").between(F.lit(bounds[0]), F.lit(bounds[1])))
         drawn = (
             rows.select(key, "src", "dt")
-            .join(draws, "src", "inner")
-            .where(F.col("dt").between(F.col("id_from"), F.col("id_to")))
+            .join(broadcast_if_small(request_days, MAX_REQUEST_DAYS), ["src", "dt"], "inner")
             .where(is_drawn_at(F.col(key), F.col("fraction"), F.col("seed")))
             .select("request_id", key)
             .distinct()
