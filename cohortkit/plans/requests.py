@@ -2,10 +2,11 @@
 
 Requests are validated with column expressions. All valid requests are then
 drawn together: the requests, expanded to one row per day of their ID
-windows (counted, then broadcast), are joined to the events on source and day,
-each row is tested with its own request's fraction and seed, and the drawn ``(request, id)`` pairs are stored. Records follow by an
-equi-join on the ID and a filter on each request's record window, so the
-whole batch costs a few scans of the feed however many requests it holds.
+windows (counted, then broadcast), are joined to the events on source and
+day, each row is tested with its own request's fraction and seed, and the
+drawn ``(request, id)`` pairs are stored. Records follow by an equi-join on
+the ID and a filter on each request's record window, so the whole batch
+costs a few scans of the feed however many requests it holds.
 """
 
 from __future__ import annotations
