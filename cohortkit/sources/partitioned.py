@@ -18,12 +18,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's Hadoop file system.
 
     Lets jobs tell a table that is not written yet from a failed read
-    without running (and logging) a failing query.
+    without running (and logging) a failing query. Sessions without a JVM
+    gateway (Spark Connect) fall back to trying a metadata-only listing.
     """
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        try:
+            spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
+            return True
+        except Exception:
+            return False
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return bool(hadoop_path.getFileSystem(conf).exists(hadoop_path))
 
 
 def read_events(spark: SparkSession, root: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
