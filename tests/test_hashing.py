@@ -104,3 +104,14 @@ def test_draw_matches_hashlib_on_generated_keys(spark):
         assert got == {i: python_draw(k, fraction, seed, salt) for i, k in enumerate(batch)}
 
     check()
+
+
+def test_keys_without_a_stable_text_form_are_refused(spark):
+    from cohortkit.operators import sample_ids
+
+    # Made-up events keyed by a floating-point value.
+    events = spark.createDataFrame([(1.5, "s", None)], "k double, src string, dt date")
+    with pytest.raises(TypeError):
+        sample_ids(events, "2022-12-11", "2022-12-17", 0.5, source="s", key="k")
+    numeric = spark.createDataFrame([(8, "s", None)], "k bigint, src string, dt date")
+    assert sample_ids(numeric, "2022-12-11", "2022-12-17", 0.5, source="s", key="k").count() == 0
