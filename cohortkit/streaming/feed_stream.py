@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -62,15 +62,19 @@ def follow_cohort_stream(
     start: str | None = None,
     end: str | None = None,
     key: str = "did",
+    draw: Column | None = None,
     broadcast_max_ids: int = BROADCAST_MAX_IDS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a query that appends the cohort's arriving records to ``sink_root``.
 
     The cohort is de-duplicated and counted once; up to
-    ``broadcast_max_ids`` IDs it is broadcast to every micro-batch.
+    ``broadcast_max_ids`` IDs it is broadcast to every micro-batch. ``draw``,
+    when given, is a predicate every cohort ID satisfies (the hash draw that
+    made it, as ``CohortJobs.recorded_draw`` proves it); arriving rows are
+    filtered by it before the join.
     """
-    rows = stream
+    rows = stream if draw is None else stream.where(draw)
     if source is not None:
         rows = rows.where(F.col("src") == F.lit(source))
     if start is not None or end is not None:
