@@ -139,7 +139,7 @@ def placeholder_share(
     """
     stored = snapshots.where(F.col(key).isNotNull()).select("src", "dt", key).distinct()
     holding = stored.where(F.col(key) == F.lit(placeholder)).select("src", "dt")
-    cohorts = stored.join(holding, ["src", "dt"], "left_semi")
+    cohorts = stored.join(broadcast_if_small(holding, BROADCAST_MAX_IDS), ["src", "dt"], "left_semi")
     rows = events.where(F.col(key).isNotNull()).select(
         "src", key, F.date_sub(week_end(F.col("dt")), 7).alias("cohort_dt")
     )
@@ -298,6 +298,9 @@ def calibrated_weights(
         lambda pdf: rake_cells(pdf, max_iter=max_iter), schema=RAKE_SCHEMA
     )
     cohort = devices(rows.where(drawn))
-    return cohort.join(weights, ["src", "dt", "platform", "country"]).select(
+    # One weight per cell, bounded by the category vocabularies: broadcast
+    # (counted), so a populous cell never lands on one task.
+    cell_weights = broadcast_if_small(weights.checkpoint(eager=True), BROADCAST_MAX_IDS)
+    return cohort.join(cell_weights, ["src", "dt", "platform", "country"]).select(
         key, "src", "dt", "platform", "country", "weight"
     )

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import check_window
+from cohortkit.operators.joins import broadcast_if_small
+
+# Snapshot lists (one row per stored cohort) up to this size are broadcast.
+MAX_SNAPSHOTS = 1_000_000
 
 
 def snapshot_catalog(snapshots: DataFrame, key: str = "did") -> DataFrame:
@@ -50,7 +54,9 @@ def snapshot_overlap(snapshots: DataFrame, key: str = "did", by: Sequence[str] =
         .where(F.col("prev_dt").isNotNull())
     )
     sizes = ids.groupBy(*group, "dt").agg(F.count(F.lit(1)).alias("n"))
-    current = ids.join(pairs, [*group, "dt"], "inner")
+    # One pair per stored snapshot: broadcast it (counted), so the IDs are
+    # never gathered by snapshot into single tasks.
+    current = ids.join(broadcast_if_small(pairs, MAX_SNAPSHOTS), [*group, "dt"], "inner")
     previous = ids.select(*group, F.col("dt").alias("prev_dt"), key)
     common = current.join(previous, [*group, "prev_dt", key], "left_semi").groupBy(*group, "dt").agg(
         F.count(F.lit(1)).alias("common")
