@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import read_feed_validated
 from cohortkit.plans.jobs import (
+    CohortJobs,
     backfill,
     one_shot_cohort,
     repair_snapshots,
@@ -157,3 +158,25 @@ def test_command_line_batch_commands(spark, sf001, scratch):
     assert 0 < batch["ok"] < batch["requests"]
     repaired = main(["repair-snapshots", "--ids-root", scratch + "/ids"], spark=spark)
     assert repaired["rows"] == 0
+
+
+def test_jobs_on_a_partitioned_feed_prune_partitions(spark, sf001, scratch):
+    from cohortkit.sources import read_snapshot
+
+    flat = FeedTables(spark, sf001).feed_events()
+    write_partitioned(flat, scratch + "/feed")
+    partitioned = read_events(spark, scratch + "/feed")
+    results = []
+    for events, label in ((flat, "flat"), (partitioned, "partitioned")):
+        jobs = CohortJobs(events, "tapstream", f"{scratch}/{label}-ids", f"{scratch}/{label}-rec")
+        jobs.run_ids("2023-01-01", "2023-01-07", 0.2)
+        jobs.run_records("2023-01-07", "2023-01-10")
+        ids = sorted(r.did for r in read_snapshot(spark, f"{scratch}/{label}-ids", "tapstream", "2023-01-07").collect())
+        recs = sorted(r.event_id for r in read_events(spark, f"{scratch}/{label}-rec").collect())
+        results.append((ids, recs))
+    assert results[0] == results[1] and results[0][0]
+    extraction = CohortJobs(partitioned, "tapstream", f"{scratch}/partitioned-ids", scratch).extraction(
+        "2023-01-07", "2023-01-10"
+    )
+    text = extraction._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(src" in text or "PartitionFilters: [isnotnull(dt" in text
