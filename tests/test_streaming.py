@@ -82,3 +82,19 @@ def test_first_seen_stream(spark, arrivals):
                                                 F.min("dt").alias("first_dt"))
     got = spark.read.parquet(sink).select("did", "src", "first_seen", "first_dt")
     assert bag(got) == bag(expected)
+
+
+def test_follow_cohort_stream_with_the_draw_as_prefilter(spark, arrivals):
+    from cohortkit.operators import sample_ids
+
+    events, folder, weeks = arrivals
+    for deliver in weeks:
+        deliver()
+    cohort = sample_ids(events, "2022-12-11", "2022-12-17", 0.2, source="bidgrid").select("did")
+    outputs = []
+    for draw in (None, is_drawn(F.col("did"), 0.2, 42)):
+        sink, checkpoint = fresh_path(spark, "sink"), fresh_path(spark, "checkpoint")
+        follow_cohort_stream(feed_stream(spark, folder), cohort, sink, checkpoint, source="bidgrid",
+                             start="2022-12-18", end="2022-12-24", draw=draw).awaitTermination()
+        outputs.append(bag(read_events(spark, sink).select(*FEED_COLUMNS)))
+    assert outputs[0] == outputs[1] and outputs[0]
