@@ -79,3 +79,15 @@ def test_backfill_shuffle_path_matches_broadcast(spark, sf001):
     assert "Union" in plan(shuffled)
     assert broadcast.count() == shuffled.count() > 0
     assert broadcast.exceptAll(shuffled).count() == 0
+
+
+def test_two_window_sample_draws_on_the_record_side(spark, sf001):
+    from cohortkit.operators import cohort_records
+
+    events = FeedTables(spark, sf001).feed_events()
+    text = plan(cohort_records(events, ("2022-12-11", "2022-12-17"), ("2022-12-18", "2022-12-24"), 0.2,
+                               source="bidgrid"))
+    join = text.index("BroadcastHashJoin")
+    scan_filter = text.index("md5", join)
+    assert scan_filter < text.index("FileScan", join)
+    assert "Exchange" not in text[:text.index("BroadcastExchange")]
