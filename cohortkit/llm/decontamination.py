@@ -72,7 +72,8 @@ def _with_overlap(
     sought = stored(anchors.select("word").distinct(), "anchor-words")
 
     # Only the few positions that hold a sought word leave the scan.
-    placed = docs.select(row.alias("row"), F.size(words).alias("n_words"), F.posexplode(words).alias("at", "word"))
+    measured = docs.select(row.alias("row"), words.alias("words"), F.size(words).alias("n_words"))
+    placed = measured.select("row", "n_words", F.posexplode("words").alias("at", "word"))
     starts = placed.join(sought, "word").join(anchors, "word").withColumn("start", F.col("at") - F.col("offset"))
     starts = starts.filter((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n_words")))
     maybe = starts.groupBy(F.col("row").alias("__row")).agg(F.collect_set(F.struct("start", "window", "item")).alias("__maybe"))
