@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, exact_dedup, mixing, secret_scan
+from cohortkit.llm import decontamination, exact_dedup, mixing, ngram_join, secret_scan
 from cohortkit.session import fresh_path
 
 
@@ -55,3 +55,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         joined_sha256(written(base)).alias("base_sha256"),
         F.array_join(written(F.col("spans")), ",").alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its number of five-word shingles and its component of near copies."""
+    return ngram_join.near_copies(table(spark, data_dir, "documents"))
