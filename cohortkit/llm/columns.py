@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.session import fresh_path
 
+# Identifiers of 8 bytes that may be broadcast: some tens of MB as a hashed table.
+BROADCAST_IDS = 1_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -27,10 +29,18 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` less those whose ``key`` is in ``dropped``, in the columns and order of ``docs``.
+def with_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id", how: str = "left_semi") -> DataFrame:
+    """``docs`` whose ``key`` is in ``ids``, in the columns of ``docs``; ``left_anti`` gives the others.
 
-    Rows with a null key stay. Spark broadcasts the identifiers while they are few.
+    Up to ``BROADCAST_IDS`` identifiers, which are counted first, are sent to
+    the documents; beyond that both sides are shuffled.
     """
-    ids = dropped.select(F.col(key).alias("__dropped"))
-    return docs.join(ids, F.col(key) == F.col("__dropped"), "left_anti")
+    wanted = stored(ids.select(F.col(key).alias("__id")).distinct(), "ids")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return docs.join(wanted, F.col(key) == F.col("__id"), how)
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` less those whose ``key`` is in ``dropped``. Rows with a null key stay."""
+    return with_ids(docs, dropped, key, "left_anti")

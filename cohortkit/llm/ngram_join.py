@@ -5,7 +5,8 @@ first document goes on. Two sets can only reach the threshold if their
 prefixes (about a fifth of each, in one global order with the corpus's most
 frequent shingles last) share a shingle. Sets with the same prefix and size
 form one group, groups are joined on shared prefix shingles, and pairs of
-members are verified on the full sets.
+members are verified: first on parity bitmaps, whose differing bits can never
+outnumber the shingles that differ, and those that pass on the full sets.
 
 Large groups of near copies never become all their pairs. Each shared shingle
 first offers its documents to one centre, twice with different centres; the
@@ -20,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.columns import stored
+from cohortkit.llm.columns import stored, with_ids, without_ids
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.word_hashes import blocks, mixed, shingle_sets
 
@@ -31,9 +32,9 @@ SHINGLE = 5
 PERCENT = 80
 # Shingles known to be frequent: at most this many are sent to the tasks (8 bytes each).
 FREQUENT_MOST = 1 << 20
-FREQUENT_FROM = 16
+FREQUENT_FROM = 4
 
-PROFILE = "id long, n int, sum long, mix long, head long, prefix array<long>"
+PROFILE = "id long, n int, sum long, mix long, head long, bits binary, prefix array<long>"
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
@@ -42,6 +43,19 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
+def parity_bits(items: np.ndarray) -> bytes:
+    """Whether an odd number of ``items`` falls on each of as many bits as there are items, rounded up to a power of two."""
+    size = max(64, 1 << (len(items) - 1).bit_length())
+    return np.packbits(np.bincount((items & np.uint64(size - 1)).view(np.int64), minlength=size) & 1, bitorder="little").tobytes()
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """Bits that differ once the longer bitmap is folded to the shorter one's size."""
+    left, right = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)
+    return int(np.bitwise_count(left ^ folded).sum())
+
+
 def frequent_shingles(docs: DataFrame, text: str, length: int, most: int = FREQUENT_MOST) -> np.ndarray:
     """Sorted hashes of the corpus's most frequent shingles, at most ``most``.
 
@@ -100,27 +114,31 @@ def profiles(docs: DataFrame, key: str, text: str, length: int, percent: int, fr
                     total(sets, lambda x: x),
                     total(sets, lambda x: mixed(x ^ np.uint64(5))),
                     total(prefixes, lambda x: mixed(x ^ np.uint64(9))),
+                    pa.array([parity_bits(x) for x in sets], pa.binary()),
                     _lists(prefixes),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "sum", "mix", "head", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "sum", "mix", "head", "bits", "prefix"])
 
     return docs.select(key, text).mapInArrow(profile, PROFILE)
 
 
-def candidates(firsts: DataFrame) -> DataFrame:
+def candidates(profile: DataFrame, firsts: DataFrame) -> DataFrame:
     """(``token``, ``id``, ``n``): documents that may pair up share a token.
 
-    ``firsts`` are profiles of different sets. Those with one prefix and size
-    form a group, which is joined as a whole; members follow for groups that
-    share a shingle with another, and a group of several has a token of its own.
+    ``firsts`` (``id``, ``n``, ``head``) are documents of different sets. Those
+    with one prefix and size form a group, which is joined as a whole; members
+    follow for groups that share a shingle with another, and a group of several
+    has a token of its own.
     """
     grouped = firsts.groupBy("n", "head").agg(F.min("id").alias("group"), F.count("*").alias("members"))
-    heads = grouped.select(F.col("group").alias("id"), "members")
-    spread = firsts.select("id", F.col("n").alias("size"), F.explode("prefix").alias("token")).join(heads.select("id"), "id", "left_semi")
-    several = spread.groupBy("token").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    shared = spread.join(several.select("token"), "token", "left_semi").select("token", F.col("id").alias("group"))
+    grouped = stored(grouped, "shingle-groups")
+    others = profile.select("id").join(grouped.select(F.col("group").alias("id")), "id", "left_anti")
+    spread = without_ids(profile, others, "id").select(F.explode("prefix").alias("token"), F.col("id").alias("group"))
+    token = Window.partitionBy("token")
+    shared = spread.withColumns({"least": F.min("group").over(token), "most": F.max("group").over(token)})
+    shared = shared.filter("least < most").select("token", "group")
     large = grouped.filter("members > 1").select(F.xxhash64("group", "n").alias("token"), "group")
-    members = firsts.select("id", "n", "head").join(grouped, ["n", "head"]).select("id", "n", "group")
+    members = firsts.join(grouped, ["n", "head"]).select("id", "n", "group")
     return shared.unionByName(large).join(members, "group").select("token", "id", "n")
 
 
@@ -136,8 +154,25 @@ def shingle_table(docs: DataFrame, key: str, text: str, length: int) -> DataFram
     return docs.select(key, text).mapInArrow(build, "id long, items array<long>")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets reach the threshold."""
+def likely(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose bitmaps leave room for the threshold."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_pylist() for column in batch.columns[2:]]
+            near = [(100 + percent) * bits_apart(x, y) <= (100 - percent) * (n + m) for n, x, m, y in zip(*columns)]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(firsts.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    return both.select("a", "b", "n_a", "bits_a", "n_b", "bits_b").mapInArrow(close, "a long, b long")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, length: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose full sets reach the threshold; only their texts are read into sets."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias(key))
+    sets = stored(shingle_table(with_ids(docs, ends, key), key, text, length).dropDuplicates(["id"]), "shingle-sets")
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
@@ -162,10 +197,13 @@ def near_copies(
     profile = stored(profiles(docs, key, text, length, percent, frequent), "shingle-profiles")
     same = ["n", "sum", "mix"]
     classes = stored(profile.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first")), "shingle-classes")
-    firsts = profile.join(classes.select(F.col("first").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id", *same])
-    offers = stored(candidates(firsts), "shingle-candidates")
-    sets = docs.join(offers.select(F.col("id").alias(key)).distinct(), key, "left_semi")
-    sets = stored(shingle_table(sets, key, text, length).dropDuplicates(["id"]), "shingle-sets")
+    firsts = profile.select("id", *same, "head", "bits").join(classes.withColumnRenamed("first", "id"), ["id", *same], "left_semi")
+    firsts = stored(firsts.dropDuplicates(["id"]), "shingle-firsts")
+    offers = stored(candidates(profile, firsts.select("id", "n", "head")), "shingle-candidates")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        near = stored(likely(pairs.distinct(), firsts, percent), "near-pairs")
+        return stored(verified(near, docs, key, text, length, percent), "near-links")
 
     links = None
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
@@ -173,19 +211,16 @@ def near_copies(
         placed = _in_components(offers, links).withColumn("band", band)
         stars = placed.groupBy("token", "band").agg(centre(F.struct("id", "component")).alias("centre"))
         pairs = placed.join(stars, ["token", "band"]).filter("component != centre.component")
-        pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-        found = verified(pairs, sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "near-links")
+        found = linked(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
+        links = found if links is None else links.unionByName(found)
 
     placed = _in_components(offers, links)
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     placed = stored(placed.join(split.select("token"), "token", "left_semi"), "open-candidates")
     other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")])
-    apart = (F.col("component") < F.col("component_b")) & (
-        100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    )
-    pairs = placed.join(other, "token").filter(apart).select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
-    links = stored(links.unionByName(verified(pairs.distinct(), sets, percent)), "near-links")
+    alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+    pairs = placed.join(other, "token").filter((F.col("component") < F.col("component_b")) & alike)
+    links = links.unionByName(linked(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))))
 
     component = connected_components(links).select(F.col("id").alias("first"), "component")
     known = classes.join(component, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
