@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, exact_dedup, mixing, ngram_join, secret_scan
+from cohortkit.llm import (
+    decontamination,
+    exact_dedup,
+    mixing,
+    ngram_join,
+    pseudonyms,
+    quality,
+    secret_scan,
+    toxicity,
+    url_filter,
+    warc,
+)
 from cohortkit.session import fresh_path
 
 
@@ -60,3 +71,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its number of five-word shingles and its component of near copies."""
     return ngram_join.near_copies(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path, fitting rule and verdict."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of documents that are not held out."""
+    return toxicity.judge_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: bytes = b"change me in production") -> DataFrame:
+    """Each document's text with personal values replaced by pseudonyms."""
+    return pseudonyms.pseudonymise_texts(table(spark, data_dir, "documents"), secret)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being junk, and whether it is kept."""
+    return quality.judge_quality(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as read back from new WARC archives."""
+    records = warc.archive_pages(table(spark, data_dir, "pages"), fresh_path(spark, "archives"))
+    number = lambda column: F.regexp_extract(column, "([0-9-]+)$", 1).cast("long")
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )

@@ -19,8 +19,10 @@ _BYTE = _seeds.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = _seeds.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+# Bytes between words: ASCII white space, or everything in ASCII but letters and digits.
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
+BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -44,6 +46,10 @@ class Words:
     end: np.ndarray
     first: np.ndarray
 
+    def text(self, begin: int, end: int) -> str:
+        """What lies from word ``begin`` to before word ``end``, with the last word included."""
+        return self.data[self.start[begin] : self.end[end - 1]].tobytes().decode("utf-8", "replace")
+
     def hashes(self, most: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word with A-Z lower-cased, or of its first ``most`` bytes."""
         length = self.end - self.start
@@ -58,11 +64,8 @@ class Words:
         return mixed(np.add.reduceat(_BYTE[self.data[at]] * powers[place], upto[:-1]))
 
 
-def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """The column's words in runs of rows of about ``size`` bytes: first row, end row, words. Null counts as empty.
-
-    Words are separated by ASCII white space.
-    """
+def blocks(column: pa.Array, size: int = BLOCK_BYTES, gaps: np.ndarray = SPACES) -> Iterator[tuple[int, int, Words]]:
+    """The column's words in runs of rows of about ``size`` bytes: first row, end row, words. Null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -72,13 +75,13 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(column))
-        yield row, end, split(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        yield row, end, split(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], gaps)
         row = end
 
 
-def split(data: np.ndarray, bounds: np.ndarray) -> Words:
+def split(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACES) -> Words:
     """Words of the documents that lie in ``data`` between ``bounds``."""
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     opens = inside.copy()
