@@ -29,15 +29,18 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def ready(ids: DataFrame) -> DataFrame:
+    """A table of identifiers, stored and counted: broadcast up to ``BROADCAST_IDS`` rows, else left to a shuffle join."""
+    ids = stored(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def with_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id", how: str = "left_semi") -> DataFrame:
     """``docs`` whose ``key`` is in ``ids``, in the columns of ``docs``; ``left_anti`` gives the others.
 
-    Up to ``BROADCAST_IDS`` identifiers, which are counted first, are sent to
-    the documents; beyond that both sides are shuffled.
+    Documents stay where they are as long as the identifiers can be broadcast.
     """
-    wanted = stored(ids.select(F.col(key).alias("__id")).distinct(), "ids")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = ready(ids.select(F.col(key).alias("__id")).distinct())
     return docs.join(wanted, F.col(key) == F.col("__id"), how)
 
 

@@ -33,6 +33,7 @@ LABELLERS = {
 SLOTS = 1 << 14
 SAMPLE = 8000
 PRIOR = 0.1
+FALSE_ALARMS = 0.001
 
 
 def _bytes(characters: str) -> np.ndarray:
@@ -80,8 +81,9 @@ def votes(words: Words, hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
 def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Each vote pattern's probability of junk, after expectation-maximisation.
 
-    Labellers are taken as independent within a class. The start says that junk
-    is the rarer class and that a junk vote is seldom wrong.
+    Labellers are taken as independent within a class. Junk is the rarer class,
+    and no labeller may call more than ``FALSE_ALARMS`` of the good documents
+    junk; else a kind of junk that only one labeller knows would pass for good.
     """
     shares = np.array([[0.9499, 0.05, 0.0001], [0.7, 0.1, 0.2]])[:, None, :].repeat(patterns.shape[1], axis=1)
     prior, place = PRIOR, np.arange(patterns.shape[1])
@@ -93,6 +95,7 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
         for vote in (GOOD, SILENT, JUNK):
             shares[:, :, vote] = weight @ (patterns == vote) + 0.1
         shares /= shares.sum(axis=2, keepdims=True)
+        shares[0, :, JUNK] = np.minimum(shares[0, :, JUNK], FALSE_ALARMS)
     return junk
 
 

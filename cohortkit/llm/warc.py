@@ -24,7 +24,17 @@ from dataclasses import dataclass
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, In, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    EqualTo,
+    In,
+    InputPartition,
+    WriterCommitMessage,
+)
+
+from cohortkit.llm.columns import ready
 
 SCHEMA = (
     "record_id string, record_type string, target_uri string, refers_to string, "
@@ -212,7 +222,7 @@ def archive_pages(pages: DataFrame, path: str, least: int = 0, key: str = "page_
     content = content.filter(F.col("bytes") >= least)
     firsts = content.groupBy("digest", "bytes").agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     revisits = content.join(firsts, ["digest", "bytes"]).filter("id < first").select(F.col("id").alias("again"), "first").distinct()
-    rows = pages.join(revisits, F.col(key) == F.col("again"), "left").select(
+    rows = pages.join(ready(revisits), F.col(key) == F.col("again"), "left").select(
         name(key).alias("record_id"), F.lit(None).cast("string").alias("record_type"), F.col(url).alias("target_uri"),
         name("first").alias("refers_to"), F.lit(None).cast("string").alias("payload_digest"),
         F.lit(None).cast("long").alias("payload_bytes"), payload.alias("payload"),
