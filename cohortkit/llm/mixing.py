@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     source is a source of its own. Documents without words are drawn like
     others and add nothing. A column ``mix`` of ``docs`` is replaced.
     """
-    return _with_copies(docs, **options).withColumnRenamed("__mix", "mix").select(*_columns(docs, "mix"), "mix")
+    return _with_copies(docs, **options).select(*_columns(docs, "mix"), F.col("__mix").alias("mix"))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
