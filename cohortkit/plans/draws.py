@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.functions.ids import ZEROED_ID
 from cohortkit.operators import sampling
 from cohortkit.sources.tables import FeedTables
 
@@ -28,6 +29,14 @@ def sample_ids(spark: SparkSession, data_dir: str, source: str = "bidgrid", star
     return sampling.sample_ids(_events(spark, data_dir), start, end, fraction, source=source, seed=seed)
 
 
+def sample_ids_excluding_placeholders(spark: SparkSession, data_dir: str, source: str = "panelkit",
+                                      start: str = "2023-01-08", end: str = "2023-01-14", fraction: float = 0.2,
+                                      seed: int = 42) -> DataFrame:
+    """A weekly draw without the all-zero ID of opted-out devices; all other IDs are drawn as before."""
+    events = _events(spark, data_dir).where(F.trim("did") != ZEROED_ID)
+    return sampling.sample_ids(events, start, end, fraction, source=source, seed=seed, salt=f"{source}:{end}")
+
+
 def sample_ids_bernoulli(spark: SparkSession, data_dir: str, source: str = "bidgrid",
                          start: str = "2022-12-11", end: str = "2022-12-17", fraction: float = 0.05,
                          seed: int = 42) -> DataFrame:

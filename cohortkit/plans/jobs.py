@@ -187,12 +187,11 @@ class CohortJobs:
 
 
     def recorded_draw(self, snapshot_date: str | _dt.date, ids: DataFrame) -> Column | None:
-        """The hash draw that made snapshot ``(source, snapshot_date)``, if the manifest proves it.
+        """The hash draw that every ID of snapshot ``(source, snapshot_date)`` passes, if the manifest names one.
 
         The manifest names the draw of the last job that stored the
-        snapshot; it is only trusted when that job used the hash method and
-        its recorded size equals the rows stored now (an appended snapshot
-        may mix draws). Every stored ID then satisfies the returned predicate.
+        snapshot. Others may have appended to or replaced it since, so the
+        draw is tested on the stored IDs themselves.
         """
         snap = as_day(snapshot_date)
         if not path_exists(self.spark, f"{self.ids_root.rstrip('/')}/{MANIFEST_DIR}"):
@@ -200,10 +199,11 @@ class CohortJobs:
         rows = read_manifest(self.spark, self.ids_root).where(
             (F.col("src") == F.lit(self.source)) & (F.col("dt") == F.lit(snap))
         ).collect()
-        if len(rows) != 1 or rows[0]["method"] != "hash" or rows[0]["ids"] != ids.count():
+        if len(rows) != 1 or rows[0]["method"] != "hash":
             return None
         entry = rows[0]
-        return is_drawn(F.col(self.key), entry["fraction"], entry["seed"], entry["salt"])
+        drawn = is_drawn(F.col(self.key), entry["fraction"], entry["seed"], entry["salt"])
+        return drawn if ids.where(F.col(self.key).isNotNull() & ~drawn).isEmpty() else None
 
     def extraction(
         self,
@@ -310,12 +310,16 @@ def weekly_ids_all_feeds(
     feed's draw is salted ``"<feed>:<end>"``. One pass over the week draws
     all feeds: the registry (counted, at most ``max_feeds`` rows) is
     broadcast onto the events. Each live feed's snapshot partition is
-    replaced; a feed with an empty draw gets an empty snapshot.
+    replaced; a feed with an empty draw gets an empty snapshot. A feed without
+    a fraction has no cohort; a fraction outside [0, 1] is an error.
     """
     first, last = check_window(start, end)
     live = registry.where(F.col("retired").isNull() | (F.col("retired") >= F.lit(last))).select(
         "src", F.col("default_fraction").alias("fraction")
-    ).where((F.col("fraction") >= 0) & (F.col("fraction") <= 1))
+    ).where(F.col("fraction").isNotNull())
+    bad = [row["src"] for row in live.where(~F.col("fraction").between(0, 1)).limit(20).collect()]
+    if bad:
+        raise ValueError(f"default_fraction outside [0, 1] for {', '.join(bad)}")
     feeds = live.collect() if live.count() <= max_feeds else None
     if feeds is None:
         raise ValueError(f"more than {max_feeds} live feeds; split the registry")

@@ -59,11 +59,14 @@ def _shape(df: DataFrame, num_files: int | None, partition_by: Sequence[str]) ->
     Rows are rebalanced by the partition columns, so each output partition
     is written by as few tasks as its size needs: adaptive execution merges
     small ones and splits large ones into advisory-size pieces, so a hot
-    partition is never written by a single task. ``num_files`` sets the
-    initial number of write tasks (and so aims the file count).
+    partition is never written by a single task. With ``num_files``, rows of
+    a partition are dealt by a hash of their values to that many tasks at
+    most, each of which writes one file.
     """
     if num_files:
-        return df.hint("rebalance", num_files, *partition_by)
+        # Maps cannot be hashed; the other columns deal rows out well enough.
+        dealt = F.xxhash64(*[f"`{name}`" for name, kind in df.dtypes if "map<" not in kind])
+        return df.repartition(*partition_by, F.pmod(dealt, F.lit(num_files)))
     return df.hint("rebalance", *partition_by)
 
 
@@ -95,15 +98,15 @@ def write_partitioned(
 def replace_partition(df: DataFrame, root: str, values: dict, num_files: int | None = None) -> int:
     """Replace one partition's contents with ``df``; return rows written.
 
-    The partition directory is overwritten as a whole, so an empty ``df``
-    leaves it present and empty rather than holding its old rows.
+    The old files go only when the new ones are committed, so a write that
+    fails leaves the partition as it was. An empty ``df`` leaves it present
+    and empty rather than holding its old rows.
     """
-    body = df.drop(*values.keys())
-    if num_files:
-        body = body.repartition(num_files)
-    out, observation = _counted(body)
-    out.write.mode("overwrite").parquet(partition_dir(root, values))
-    return int(observation.get["rows"])
+    stamped = df.withColumns({name: F.lit(value) for name, value in values.items()})
+    written = write_partitioned(stamped, root, mode="replace", num_files=num_files, partition_by=list(values))
+    if not written:
+        df.drop(*values).limit(0).write.mode("overwrite").parquet(partition_dir(root, values))
+    return written
 
 
 def replace_partitions(

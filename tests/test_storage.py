@@ -146,3 +146,38 @@ def test_recorded_draw_prefilters_the_daily_extraction(spark, sf001, scratch):
     jobs.run_ids("2022-12-11", "2022-12-17", 0.2, seed=7, mode="append")
     stored = read_snapshot(spark, scratch + "/ids", "bidgrid", "2022-12-17")
     assert jobs.recorded_draw("2022-12-17", stored) is None
+
+
+def test_daily_extraction_follows_a_snapshot_that_another_writer_replaced(spark, sf001, scratch):
+    events = FeedTables(spark, sf001).feed_events()
+    jobs = CohortJobs(events, "bidgrid", scratch + "/ids", scratch + "/rec")
+    size = jobs.run_ids("2022-12-11", "2022-12-17", 0.05).rows
+    day = events.where("src = 'bidgrid' and dt = date'2022-12-20' and did is not null")
+    known = read_snapshot(spark, scratch + "/ids", "bidgrid", "2022-12-17").select("did")
+    others = day.select("did").distinct().join(known, "did", "left_anti").orderBy("did").limit(size).checkpoint()
+    replace_partition(others, scratch + "/ids", {"src": "bidgrid", "dt": D(2022, 12, 17)})
+    found = jobs.extraction("2022-12-17", "2022-12-20").count()
+    assert found == day.join(others, "did", "left_semi").count() > 0
+
+
+def test_failed_replace_keeps_the_old_rows(spark, scratch):
+    values = {"src": "a", "dt": D(2023, 1, 7)}
+    old = spark.createDataFrame([("x",), ("y",)], "did string")
+    replace_partition(old, scratch, values)
+    with pytest.raises(Exception):
+        replace_partition(old.withColumn("did", F.raise_error(F.lit("stop")).cast("string")), scratch, values)
+    assert read_snapshot_table(spark, scratch).count() == 2
+
+
+def test_file_count_holds_for_many_tasks_and_small_advisory_size(spark, scratch):
+    rows = spark.range(40_000, numPartitions=24).select(
+        F.md5(F.col("id").cast("string")).alias("did"), F.lit("a").alias("src"), F.lit(D(2023, 1, 7)).alias("dt")
+    )
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        write_partitioned(rows, scratch, num_files=4)
+    finally:
+        spark.conf.set(setting, before)
+    assert 1 <= len(data_files(local(scratch))) <= 4
