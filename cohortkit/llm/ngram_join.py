@@ -9,10 +9,11 @@ members are verified: first on parity bitmaps, whose differing bits can never
 outnumber the shingles that differ, and those that pass on the full sets.
 
 Large groups of near copies never become all their pairs. Each shared shingle
-first offers its documents to one centre, twice with different centres; the
-verified links contract most of a group into one component, and the last pass
-compares only documents that are still in different components. That pass has
-no caps, so no link between components is missed.
+first offers its documents to two centres, its first and its last document of
+about their size. The verified links contract most of a group into one
+component, and the second pass compares only documents that are still in
+different components. That pass has no caps, so no link between components is
+missed.
 """
 
 from __future__ import annotations
@@ -205,22 +206,22 @@ def near_copies(
         near = stored(likely(pairs.distinct(), firsts, percent), "near-pairs")
         return stored(verified(near, docs, key, text, length, percent), "near-links")
 
-    links = None
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    for centre in (F.min, F.max):
-        placed = _in_components(offers, links).withColumn("band", band)
-        stars = placed.groupBy("token", "band").agg(centre(F.struct("id", "component")).alias("centre"))
-        pairs = placed.join(stars, ["token", "band"]).filter("component != centre.component")
-        found = linked(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
-        links = found if links is None else links.unionByName(found)
-
-    placed = _in_components(offers, links)
+    banded = offers.select("token", "id", band.alias("band"))
+    centres = banded.groupBy("token", "band").agg(F.array(F.min("id"), F.max("id")).alias("centres"))
+    pairs = banded.join(centres, ["token", "band"]).select("id", F.explode("centres").alias("centre")).filter("id != centre")
+    links = linked(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
+
+    contracted = connected_components(links)
+    placed = offers.join(contracted, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = stored(placed, "placed-candidates")
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = stored(placed.join(split.select("token"), "token", "left_semi"), "open-candidates")
+    placed = placed.join(split.select("token"), "token", "left_semi")
     other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")])
     alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
     pairs = placed.join(other, "token").filter((F.col("component") < F.col("component_b")) & alike)
-    links = links.unionByName(linked(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))))
+    found = linked(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")))
+    links = contracted.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(found)
 
     component = connected_components(links).select(F.col("id").alias("first"), "component")
     known = classes.join(component, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
@@ -229,11 +230,3 @@ def near_copies(
         F.col("n").cast("long").alias("n_shingles"),
         F.coalesce("component", "id").alias("component_id"),
     )
-
-
-def _in_components(offers: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``offers`` with the component that the links so far give each document."""
-    if links is None:
-        return offers.withColumn("component", F.col("id"))
-    joined = offers.join(connected_components(links), "id", "left")
-    return joined.withColumn("component", F.coalesce("component", "id"))
