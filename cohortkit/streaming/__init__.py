@@ -2,6 +2,7 @@
 
 from cohortkit.streaming.feed_stream import (
     feed_stream,
+    first_seen,
     first_seen_stream,
     follow_cohort_stream,
     panel_counts,
@@ -10,6 +11,7 @@ from cohortkit.streaming.feed_stream import (
 
 __all__ = [
     "feed_stream",
+    "first_seen",
     "first_seen_stream",
     "follow_cohort_stream",
     "panel_counts",

@@ -13,23 +13,19 @@ off: no file is processed twice and none is skipped.
   overwrite, so replaying a batch after a failure rewrites rather than
   duplicates it; ``panel_counts`` folds the partials into final counts.
   Nothing is dropped as late: there is no watermark.
-* ``first_seen_stream``: emits each panel ID once per source, in the
-  micro-batch where it first appears, with its earliest arrival in that
-  batch; ``applyInPandasWithState`` keeps an "emitted" flag per key.
+* ``first_seen_stream``: each micro-batch's earliest arrival and day per panel
+  ID and source, kept in the same way; ``first_seen`` folds them, so a row that
+  arrives late with an earlier time corrects the value given before.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit.functions.dates import check_window
 from cohortkit.functions.hashing import is_drawn
@@ -37,11 +33,6 @@ from cohortkit.operators.joins import BROADCAST_MAX_IDS
 from cohortkit.schema import FEED_SCHEMA
 
 
-# Ship the state function by value, so Python workers need not have the
-# package installed (they still can; an installed package works the same).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def feed_stream(
     spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -94,6 +85,30 @@ def follow_cohort_stream(
     return writer.start(sink_root)
 
 
+def _write_partials(
+    rows: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    sink_root: str,
+    checkpoint: str,
+    available_now: bool,
+) -> StreamingQuery:
+    """Start a query that writes each micro-batch, reduced, to its own ``batch_id`` partition."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            reduce(batch)
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(sink_root)
+        )
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 PARTIAL_SCHEMA = "src string, dt date, did string, n bigint, batch_id bigint"
 
 
@@ -110,20 +125,8 @@ def panel_counts_stream(
 ) -> StreamingQuery:
     """Start a query that writes per-batch panel counts per ``(src, dt, id)``."""
     panel = stream.where(is_drawn(F.col(key), fraction, seed, salt)).select("src", "dt", key)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("src", "dt", key).agg(F.count(F.lit(1)).alias("n"))
-        (
-            partial.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink_root)
-        )
-
-    writer = panel.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    count = lambda batch: batch.groupBy("src", "dt", key).agg(F.count(F.lit(1)).alias("n"))
+    return _write_partials(panel, count, sink_root, checkpoint, available_now)
 
 
 def panel_counts(spark: SparkSession, sink_root: str, key: str = "did") -> DataFrame:
@@ -135,29 +138,7 @@ def panel_counts(spark: SparkSession, sink_root: str, key: str = "did") -> DataF
     )
 
 
-FIRST_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("did", T.StringType()),
-        T.StructField("src", T.StringType()),
-        T.StructField("first_seen", T.TimestampNTZType()),
-        T.StructField("first_dt", T.DateType()),
-    ]
-)
-EMITTED_SCHEMA = T.StructType([T.StructField("emitted", T.BooleanType())])
-
-
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first_seen, first_dt = None, None
-    for pdf in batches:
-        seen, day = pdf["received_at"].min(), pdf["dt"].min()
-        first_seen = seen if first_seen is None or seen < first_seen else first_seen
-        first_dt = day if first_dt is None or day < first_dt else first_dt
-    state.update((True,))
-    yield pd.DataFrame({"did": [key[0]], "src": [key[1]], "first_seen": [first_seen], "first_dt": [first_dt]})
+FIRST_SEEN_SCHEMA = "did string, src string, first_seen timestamp_ntz, first_dt date, batch_id bigint"
 
 
 def first_seen_stream(
@@ -171,26 +152,15 @@ def first_seen_stream(
     key: str = "did",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a query that emits each panel ``(id, src)`` once, when first seen.
-
-    Rows are reduced to the four columns the state function needs before
-    the per-key exchange, and the function reads each key's rows of a
-    micro-batch chunk by chunk, so no key is ever held whole in memory.
-    """
-    panel = stream.where(is_drawn(F.col(key), fraction, seed, salt)).select(
-        F.col(key).alias("did"), "src", "received_at", "dt"
-    )
-    emitted = panel.groupBy("did", "src").applyInPandasWithState(
-        _first_seen,
-        outputStructType=FIRST_SEEN_SCHEMA,
-        stateStructType=EMITTED_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        emitted.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    """Start a query that writes per-batch first arrivals and days per panel ``(id, src)``."""
+    panel = stream.where(is_drawn(F.col(key), fraction, seed, salt)).select(key, "src", "received_at", "dt")
+    earliest = lambda batch: batch.groupBy(key, "src").agg(
+        F.min("received_at").alias("first_seen"), F.min("dt").alias("first_dt")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_root)
+    return _write_partials(panel, earliest, sink_root, checkpoint, available_now)
+
+
+def first_seen(spark: SparkSession, sink_root: str, key: str = "did") -> DataFrame:
+    """Each panel ID once per source, with the least arrival and day of all batches so far."""
+    partials = spark.read.schema(FIRST_SEEN_SCHEMA.replace("did", key, 1)).parquet(sink_root)
+    return partials.groupBy(key, "src").agg(F.min("first_seen").alias("first_seen"), F.min("first_dt").alias("first_dt"))

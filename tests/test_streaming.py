@@ -11,6 +11,7 @@ from cohortkit.session import fresh_path
 from cohortkit.sources import FeedTables, read_events, read_snapshot
 from cohortkit.streaming import (
     feed_stream,
+    first_seen,
     first_seen_stream,
     follow_cohort_stream,
     panel_counts,
@@ -72,16 +73,16 @@ def test_panel_counts_stream(spark, arrivals):
     assert bag(panel_counts(spark, sink)) == bag(expected)
 
 
-def test_first_seen_stream(spark, arrivals):
+@pytest.mark.parametrize("order", [1, -1], ids=["in order", "latest first"])
+def test_first_seen_stream(spark, arrivals, order):
     events, folder, weeks = arrivals
     sink, checkpoint = fresh_path(spark, "sink"), fresh_path(spark, "checkpoint")
     run_with_restart(lambda: first_seen_stream(
-        feed_stream(spark, folder, max_files_per_trigger=1), sink, checkpoint, 0.05), weeks)
+        feed_stream(spark, folder, max_files_per_trigger=1), sink, checkpoint, 0.05), weeks[::order])
     panel = events.where(is_drawn(F.col("did"), 0.05, 42))
     expected = panel.groupBy("did", "src").agg(F.min("received_at").alias("first_seen"),
                                                 F.min("dt").alias("first_dt"))
-    got = spark.read.parquet(sink).select("did", "src", "first_seen", "first_dt")
-    assert bag(got) == bag(expected)
+    assert bag(first_seen(spark, sink)) == bag(expected)
 
 
 def test_follow_cohort_stream_with_the_draw_as_prefilter(spark, arrivals):
