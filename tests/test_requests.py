@@ -1,6 +1,7 @@
 """The request batch against a brute-force DuckDB statement of the same rules."""
 
 from oracle import duck_connection
+from pyspark.sql import functions as F
 
 from cohortkit.plans.requests import run_request_batch
 from cohortkit.sources import FeedTables
@@ -68,3 +69,11 @@ def test_rerun_leaves_the_same_store(spark, odd, scratch):
     assert sorted(spark.read.parquet(scratch + "/snapshots").collect()) == snapshots
     assert spark.read.parquet(scratch + "/records").count() == records
     assert spark.read.parquet(scratch + "/rejected").count() == sum(r.status == "rejected" for r in first)
+
+
+def test_batch_that_draws_nothing_is_reported(spark, sf001, scratch):
+    tables = FeedTables(spark, sf001)
+    nothing = tables.sampling_requests().withColumn("fraction", F.lit(0.0))
+    rows = run_request_batch(tables.feed_events(), nothing, tables.feed_registry(), scratch).collect()
+    sizes = {(r.cohort_size, r.record_count) for r in rows if r.status == "ok"}
+    assert sizes == {(0, 0)}
