@@ -9,11 +9,13 @@ members are verified: first on parity bitmaps, whose differing bits can never
 outnumber the shingles that differ, and those that pass on the full sets.
 
 Large groups of near copies never become all their pairs. Each shared shingle
-first offers its documents to two centres, its first and its last document of
-about their size. The verified links contract most of a group into one
-component, and the second pass compares only documents that are still in
-different components. That pass has no caps, so no link between components is
-missed.
+first offers its documents to centres: of the documents of about their size,
+and of those a size smaller, the one with the fewest shingles of its own. That
+is the copy nearest to what the group has in common, so the verified links
+contract the group into one component. The second pass compares only documents
+that are still in different components. It has no caps, so no link between
+components is missed. Both passes leave out pairs whose rarer shingles, those
+before a shared one, already differ too much.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import stored, with_ids, without_ids
@@ -35,7 +37,7 @@ PERCENT = 80
 FREQUENT_MOST = 1 << 20
 FREQUENT_FROM = 4
 
-PROFILE = "id long, n int, sum long, mix long, head long, bits binary, prefix array<long>"
+PROFILE = "id long, n int, own int, sum long, mix long, head long, bits binary, prefix array<long>"
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
@@ -91,7 +93,7 @@ def frequent_shingles(docs: DataFrame, text: str, length: int, most: int = FREQU
 
 
 def profiles(docs: DataFrame, key: str, text: str, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each document's set size ``n``, two sums that identify the set, and its prefix with that prefix's hash."""
+    """Each document's set size ``n``, how many of the set are its ``own`` (not frequent), two sums that identify the set, and its prefix with that prefix's hash."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,31 +104,33 @@ def profiles(docs: DataFrame, key: str, text: str, length: int, percent: int, fr
                 known = np.zeros(len(every), bool)
                 if len(frequent):
                     known = frequent[np.minimum(at, len(frequent) - 1)] == every
-                prefixes, upto = [], 0
+                prefixes, own, upto = [], [], 0
                 for items in sets:
                     often = known[upto : upto + len(items)]
                     upto += len(items)
+                    own.append(len(items) - np.count_nonzero(often))
                     size = len(items) - (-(-len(items) * percent // 100)) + 1 if len(items) else 0
                     prefixes.append(np.concatenate((items[~often], items[often]))[:size])
                 total = lambda groups, f: pa.array(np.array([f(x).sum(dtype=np.uint64) for x in groups], np.uint64).view(np.int64))
                 columns = [
                     batch.column(0).slice(begin, end - begin).cast(pa.int64()),
                     pa.array(np.array([len(x) for x in sets], np.int32)),
+                    pa.array(np.array(own, np.int32)),
                     total(sets, lambda x: x),
                     total(sets, lambda x: mixed(x ^ np.uint64(5))),
                     total(prefixes, lambda x: mixed(x ^ np.uint64(9))),
                     pa.array([parity_bits(x) for x in sets], pa.binary()),
                     _lists(prefixes),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "sum", "mix", "head", "bits", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "own", "sum", "mix", "head", "bits", "prefix"])
 
     return docs.select(key, text).mapInArrow(profile, PROFILE)
 
 
 def candidates(profile: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(``token``, ``id``, ``n``): documents that may pair up share a token.
+    """(``token``, ``at``, ``id``, ``n``, ``own``): documents that may pair up share a token, ``at`` some place of their prefixes.
 
-    ``firsts`` (``id``, ``n``, ``head``) are documents of different sets. Those
+    ``firsts`` (``id``, ``n``, ``own``, ``head``) are documents of different sets. Those
     with one prefix and size form a group, which is joined as a whole; members
     follow for groups that share a shingle with another, and a group of several
     has a token of its own.
@@ -134,13 +138,22 @@ def candidates(profile: DataFrame, firsts: DataFrame) -> DataFrame:
     grouped = firsts.groupBy("n", "head").agg(F.min("id").alias("group"), F.count("*").alias("members"))
     grouped = stored(grouped, "shingle-groups")
     others = profile.select("id").join(grouped.select(F.col("group").alias("id")), "id", "left_anti")
-    spread = without_ids(profile, others, "id").select(F.explode("prefix").alias("token"), F.col("id").alias("group"))
+    spread = without_ids(profile, others, "id").select(F.posexplode("prefix").alias("at", "token"), F.col("id").alias("group"))
     token = Window.partitionBy("token")
     shared = spread.withColumns({"least": F.min("group").over(token), "most": F.max("group").over(token)})
-    shared = shared.filter("least < most").select("token", "group")
-    large = grouped.filter("members > 1").select(F.xxhash64("group", "n").alias("token"), "group")
-    members = firsts.join(grouped, ["n", "head"]).select("id", "n", "group")
-    return shared.unionByName(large).join(members, "group").select("token", "id", "n")
+    shared = shared.filter("least < most").select("token", "at", "group")
+    large = grouped.filter("members > 1").select(F.xxhash64("group", "n").alias("token"), F.lit(0).alias("at"), "group")
+    members = firsts.join(grouped, ["n", "head"]).select("id", "n", "own", "group")
+    return shared.unionByName(large).join(members, "group").select("token", "at", "id", "n", "own")
+
+
+def within_reach(percent: int) -> Column:
+    """Whether two offers of a token (``n``, ``at`` and ``n_b``, ``at_b``) leave room for the threshold.
+
+    It holds for the first shingle that two linked sets share: none of those
+    before it is common, so at most the rest of either set is.
+    """
+    return (100 + percent) * F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b")) >= percent * (F.col("n") + F.col("n_b"))
 
 
 def shingle_table(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
@@ -198,28 +211,29 @@ def near_copies(
     profile = stored(profiles(docs, key, text, length, percent, frequent), "shingle-profiles")
     same = ["n", "sum", "mix"]
     classes = stored(profile.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first")), "shingle-classes")
-    firsts = profile.select("id", *same, "head", "bits").join(classes.withColumnRenamed("first", "id"), ["id", *same], "left_semi")
+    firsts = profile.select("id", *same, "own", "head", "bits").join(classes.withColumnRenamed("first", "id"), ["id", *same], "left_semi")
     firsts = stored(firsts.dropDuplicates(["id"]), "shingle-firsts")
-    offers = stored(candidates(profile, firsts.select("id", "n", "head")), "shingle-candidates")
+    offers = stored(candidates(profile, firsts.select("id", "n", "own", "head")), "shingle-candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
         near = stored(likely(pairs.distinct(), firsts, percent), "near-pairs")
         return stored(verified(near, docs, key, text, length, percent), "near-links")
 
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    banded = offers.select("token", "id", band.alias("band"))
-    centres = banded.groupBy("token", "band").agg(F.array(F.min("id"), F.max("id")).alias("centres"))
-    pairs = banded.join(centres, ["token", "band"]).select("id", F.explode("centres").alias("centre")).filter("id != centre")
-    links = linked(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
+    banded = offers.withColumn("band", band)
+    centres = banded.groupBy("token", "band").agg(F.min(F.struct("own", "id", "n", "at")).alias("centre"))
+    centres = centres.select("token", "band", *[F.col(f"centre.{c}").alias(f"{c}_b") for c in ("id", "n", "at")])
+    offered = banded.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    pairs = offered.join(centres, ["token", "band"]).filter((F.col("id") != F.col("id_b")) & within_reach(percent))
+    links = linked(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")))
 
     contracted = connected_components(links)
     placed = offers.join(contracted, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed, "placed-candidates")
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     placed = placed.join(split.select("token"), "token", "left_semi")
-    other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")])
-    alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    pairs = placed.join(other, "token").filter((F.col("component") < F.col("component_b")) & alike)
+    other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("at", "id", "n", "component")])
+    pairs = placed.join(other, "token").filter((F.col("component") < F.col("component_b")) & within_reach(percent))
     found = linked(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")))
     links = contracted.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(found)
 
