@@ -266,8 +266,10 @@ def calibrated_weights(
     the category vocabularies; each feed-week's cells are raked in one
     Pandas group. The weights then join back to the drawn devices, which
     are found by a second pass over only the drawn rows. Rows:
-    ``(did, src, dt, platform, country, weight)`` with ``dt`` the week's
-    Saturday.
+    ``(did, src, dt, platform, country, weight, converged, margin_error)``
+    with ``dt`` the week's Saturday. Where ``converged`` is false, the cohort
+    cannot meet both margins of its feed-week, or not within ``max_iter``
+    steps; ``margin_error`` is the largest relative error of a category.
     """
     fraction = check_fraction(fraction)
     rows = scoped(events, start, end, source).where(F.col(key).isNotNull())
@@ -302,5 +304,5 @@ def calibrated_weights(
     # (counted), so a populous cell never lands on one task.
     cell_weights = broadcast_if_small(weights.checkpoint(eager=True), BROADCAST_MAX_IDS)
     return cohort.join(cell_weights, ["src", "dt", "platform", "country"]).select(
-        key, "src", "dt", "platform", "country", "weight"
+        key, "src", "dt", "platform", "country", "weight", "converged", "margin_error"
     )

@@ -2,11 +2,12 @@
 
 The ID side is counted first. Up to ``broadcast_max_ids`` distinct IDs it is
 broadcast, and the large side is filtered map-side with no shuffle at all,
-whatever its skew. Beyond that bound both sides shuffle on the key, and keys
-that hold a large share of the rows (a placeholder ID can hold a third of a
-table) are split off first: they are found on a sample of the large side,
-their rows are matched against a broadcast of just those IDs, and only the
-remaining, evenly spread keys go through the shuffle join.
+whatever its skew. Beyond that bound both sides shuffle on the key. A key can
+hold a third of the rows (a placeholder ID does). A semi join leaves its
+partition to adaptive execution, which splits it. An inner join splits such
+keys off first: they are found on a sample of the large side, their rows are
+matched against a broadcast of just those IDs, and only the remaining, evenly
+spread keys go through the shuffle join.
 """
 
 from __future__ import annotations
@@ -105,8 +106,10 @@ def follow_ids(
     ``rows`` in their order.
 
     A semi join ignores repeats on its build side, so a broadcast ID set is
-    not de-duplicated first (its raw count bounds its size); only the shuffle
-    path de-duplicates, to shrink what it moves.
+    not de-duplicated first (its raw count bounds its size). A larger ID set is
+    shuffled with the rows, which are read once. Adaptive execution only splits
+    a hot key's partition when both sides are shuffled for the join itself, so
+    IDs that are already partitioned by the key are rebalanced first.
     """
     keys = _keys(key)
     ids = ids.select(*keys)
@@ -118,4 +121,4 @@ def follow_ids(
         return join_by_key(rows, ids, keys, "inner", broadcast_max_rows=broadcast_max_ids)
     if ids.count() <= broadcast_max_ids:
         return rows.join(F.broadcast(ids), keys, "left_semi").select(*rows.columns)
-    return join_by_key(rows, ids.distinct(), keys, "left_semi", broadcast_max_rows=0)
+    return rows.join(ids.hint("rebalance").hint("merge"), keys, "left_semi").select(*rows.columns)

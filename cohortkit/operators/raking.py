@@ -24,6 +24,7 @@ RAKE_SCHEMA = T.StructType(
         T.StructField("weight", T.DoubleType()),
         T.StructField("iterations", T.IntegerType()),
         T.StructField("converged", T.BooleanType()),
+        T.StructField("margin_error", T.DoubleType()),
     ]
 )
 
@@ -36,8 +37,12 @@ def rake_cells(cells: pd.DataFrame, max_iter: int = 1000, tol: float = 1e-9) ->
     ``pop_country`` of the cell's two categories, and the population size
     ``pop_total``. Population mass in categories the cohort does not reach
     is spread proportionally over the categories it does, so both margins
-    sum to the population size and the fit is consistent. Returns the
-    per-device weight of every cell.
+    sum to the population size. Returns the per-device weight of every cell.
+
+    Some margins cannot both be met, as when a platform's only cohort devices
+    are in a country with a smaller population. Then ``converged`` is false.
+    ``margin_error`` is the largest relative error of a category's weighted
+    total.
     """
     total = float(cells["pop_total"].iloc[0])
     counts = cells["n"].to_numpy(dtype=float)
@@ -64,4 +69,8 @@ def rake_cells(cells: pd.DataFrame, max_iter: int = 1000, tol: float = 1e-9) ->
     out["weight"] = weights.astype(float)
     out["iterations"] = done
     out["converged"] = converged
+    out["margin_error"] = max(
+        float(np.abs(np.bincount(code, weights=counts * weights, minlength=len(goal)) / goal - 1.0).max())
+        for code, goal in zip(codes, goals)
+    )
     return out

@@ -1,5 +1,7 @@
 """Physical plans: pruning reaches the scan, draws stay in the JVM, joins are sized."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cohortkit.operators import follow_ids, sample_ids
@@ -58,6 +60,9 @@ def test_shuffle_path_with_hot_keys_gives_the_same_rows(spark, sf001):
     shuffled = follow_ids(events, ids, broadcast_max_ids=0)
     assert broadcast.count() == shuffled.count()
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    assert plan(shuffled).count("FileScan") == plan(broadcast).count("FileScan")
+    # Both sides are shuffled for the join itself, so that a hot key's partition can be split.
+    assert len(re.findall(r"hashpartitioning\(did#\d+, \d+\), ENSURE_REQUIREMENTS", plan(shuffled).split("SortMergeJoin")[1])) == 3
     dup = follow_ids(events, ids.unionAll(ids), keep_duplicates=True, broadcast_max_ids=0)
     assert dup.count() == 2 * broadcast.count()
 

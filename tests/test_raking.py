@@ -27,7 +27,25 @@ def test_rake_cells_matches_both_margins():
     weighted = out.assign(w=out["weight"] * cells["n"])
     assert weighted.groupby("platform")["w"].sum().round(6).to_dict() == {"android": 600.0, "ios": 400.0}
     assert weighted.groupby("country")["w"].sum().round(6).to_dict() == {"de": 300.0, "us": 700.0}
-    assert bool(out["converged"].all())
+    assert bool(out["converged"].all()) and out["margin_error"].max() < 1e-6
+
+
+def test_rake_cells_says_when_the_margins_cannot_be_met():
+    # Made-up: all of the cohort's ios devices are in a country that is smaller than ios.
+    cells = pd.DataFrame(
+        {
+            "src": ["f"] * 3, "dt": [None] * 3,
+            "platform": ["ios", "android", "android"],
+            "country": ["de", "de", "us"],
+            "n": [5, 5, 5],
+            "pop_platform": [800, 200, 200],
+            "pop_country": [300, 300, 700],
+            "pop_total": [1000] * 3,
+        }
+    )
+    out = rake_cells(cells)
+    assert not out["converged"].any()
+    assert out["margin_error"].min() > 0.1
 
 
 def modal(values):
