@@ -25,9 +25,10 @@ BEGINNINGS = (5, 7)
 SAMPLE = 6000
 LIMIT = 0.7
 BIAS = -6.0
-SUPPORT = 0.01
-PENALTY = 1e-4
-STEPS, RATE = 100, 0.1
+# Documents that must use a slot, and what a weight of 1 costs, in documents.
+SUPPORT = 3
+PENALTY = 0.3
+STEPS, RATE = 200, 0.1
 _END = np.zeros(256, bool)
 _END[[ord(c) for c in ".!?\n"]] = True
 
@@ -80,17 +81,21 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, sam
     return train(*arrays)
 
 
-def train(slots: np.ndarray, sentences: np.ndarray, owner: np.ndarray, toxic: np.ndarray, support: float = SUPPORT) -> np.ndarray:
+def train(slots: np.ndarray, sentences: np.ndarray, owner: np.ndarray, toxic: np.ndarray, support: int = SUPPORT) -> np.ndarray:
     """Weights from each word's slots and sentence, each sentence's document and each document's label.
 
-    Slots that less than a share ``support`` of the documents use keep no
-    weight: they could only learn single documents by heart.
+    Words can only add to a sentence's toxicity, and each weight has a price
+    that does not depend on the number of documents. So a word of a small
+    language counts as soon as a few toxic documents speak for it, while words
+    that say little keep no weight. Slots of fewer than ``support`` documents
+    keep none either: they could only learn single documents by heart.
     """
     document = owner[sentences]
     uses = np.zeros(SLOTS)
     for row in slots:
         uses += np.bincount(np.unique(row * np.int64(len(toxic)) + document) // len(toxic), minlength=SLOTS)
-    known = np.append(uses >= max(3, support * len(toxic)), True)
+    known = np.append(uses >= support, True)
+    price = np.append(np.full(SLOTS, PENALTY), 0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         raw = np.bincount(sentences, weights[slots].sum(axis=0), len(owner)) + weights[-1]
@@ -99,9 +104,10 @@ def train(slots: np.ndarray, sentences: np.ndarray, owner: np.ndarray, toxic: np
         slope = sigmoid(raw) * pull[owner]
         each = slope[sentences]
         total = sum(np.bincount(row, each, SLOTS) for row in slots)
-        return known * (np.append(total, slope.sum()) / len(toxic) + PENALTY * np.append(weights[:-1], 0))
+        return known * (np.append(total, slope.sum()) + price) / len(toxic)
 
-    return descend(gradient, np.append(np.zeros(SLOTS), BIAS), steps=STEPS, rate=RATE).astype(np.float32)
+    lowest = np.append(np.zeros(SLOTS), -np.inf)
+    return descend(gradient, np.append(np.zeros(SLOTS), BIAS), STEPS, RATE, lowest).astype(np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
