@@ -70,12 +70,26 @@ def _digits(text: str, kind: str, move: Callable[[int, int, str], int]) -> str:
     return _refill(text, str(move(int(digits), 10 ** len(digits), kind)).zfill(len(digits)))
 
 
-def _card(text: str, kind: str, move: Callable[[int, int, str], int]) -> str:
-    """Numbers that pass the Luhn check go to numbers that pass it, others to others."""
-    digits = re.sub(r"[^0-9]", "", text)
-    body = str(move(int(digits[:-1]), 10 ** (len(digits) - 1), kind)).zfill(len(digits) - 1)
-    shift = (int(digits[-1]) - int(check_digit(digits[:-1]))) % 10
-    return _refill(text, body + str((int(check_digit(body)) + shift) % 10))
+def card_in(text: str) -> str:
+    """The fewest leading groups of ``text`` that make a card number, so an expiry date behind it is not part of it."""
+    for group in re.finditer(r"[0-9]+", text):
+        digits = re.sub(r"[^0-9]", "", text[: group.end()])
+        if len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1]:
+            return text[: group.end()]
+    return ""
+
+
+def _card(text: str, kind: str, move: Callable[[int, int, str], int]) -> str | None:
+    """Card numbers go to card numbers that are found again in the same place."""
+    if not text:
+        return None
+    new = text
+    while True:
+        body = re.sub(r"[^0-9]", "", new)[:-1]
+        body = str(move(int(body), 10 ** len(body), kind)).zfill(len(body))
+        new = _refill(text, body + check_digit(body))
+        if card_in(new) == new:
+            return new
 
 
 def _date(text: str, kind: str, move: Callable[[int, int, str], int]) -> str | None:
@@ -116,23 +130,26 @@ FORMATS = {"email": _email, "date": _date, "ip": _ip, "ssn": _digits, "phone": _
 
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """``text`` with every valid value replaced, and how many there were."""
-    count = 0
     move = lambda value, size, kind: permute(value, size, key, kind, back)
-
-    def replace(found: re.Match) -> str:
-        nonlocal count
-        new = FORMATS[found.lastgroup](found.group(), found.lastgroup, move)
-        count += new is not None
-        return found.group() if new is None else new
-
-    return VALUE.sub(replace, text), count
+    parts, done, at = [], 0, 0
+    while found := VALUE.search(text, at):
+        kind = found.lastgroup
+        value = card_in(found.group()) if kind == "card" else found.group()
+        new = FORMATS[kind](value, kind, move)
+        if new is None:
+            # A valid value may start at a later group of digits.
+            at = found.start() + 1
+            continue
+        parts += [text[done : found.start()], new]
+        done = at = found.start() + len(value)
+    return "".join([*parts, text[done:]]), len(parts) // 2
 
 
 def pseudonymise_texts(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key``, ``text`` with pseudonyms, and ``n_values`` replaced.
 
-    Values that look right but are not valid (a 13th month, an octet of 300)
-    stay as they are. A null text stays null with 0 values; repeated rows give
+    Values that look right but are not valid (a 13th month, an octet of 300,
+    a card number that fails its check digit) stay as they are. A null text stays null with 0 values; repeated rows give
     equal texts. Other columns are not read. ``secret`` has 16 to 64 bytes.
     """
     if not 16 <= len(secret) <= 64:
