@@ -25,7 +25,9 @@ VALUE = re.compile(
     r"(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"|(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})"
     r"|(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})"
-    r"|(?P<phone>\+?[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4})"
+    # Ten digits with or without a country code, or 8 to 15 digits in any groups after a plus sign.
+    r"|(?P<phone>(?:\+?[0-9]{1,3}[ .-]?)?(?:\(?[0-9]{3}\)?[ .-]|\([0-9]{3}\))[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+    r"|\+[0-9](?:(?:[ .-]|[ .-]?\(|\)[ .-]?)?[0-9]){7,14})"
     r"|(?P<card>[0-9](?:[ -]?[0-9]){12,18})"
     r")(?![0-9]|[.-][0-9])"
 )
