@@ -74,18 +74,16 @@ def record_manifest(
     replace_partition(frame, f"{ids_root.rstrip('/')}/{MANIFEST_DIR}", {"src": source, "dt": end})
 
 
-def record_manifests(spark: SparkSession, ids_root: str, rows: list[tuple], end: _dt.date) -> None:
-    """Record several cohorts of one snapshot date in a single write.
+def record_manifests(ids_root: str, cohorts: DataFrame) -> None:
+    """Record several cohorts in a single write.
 
-    ``rows`` are manifest rows ``(start, fraction, seed, salt, method, ids,
-    src, dt)``; each source's manifest partition for ``end`` is replaced.
+    ``cohorts`` has the columns of the manifest; the manifest partition of
+    each row's source and date is replaced.
     """
-    if not rows:
+    if cohorts.isEmpty():
         return
-    frame = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    names = sorted({r[6] for r in rows})
-    scope = F.col("src").isin(names) & (F.col("dt") == F.lit(end))
-    replace_partitions(frame, f"{ids_root.rstrip('/')}/{MANIFEST_DIR}", scope)
+    frame = cohorts.select(*[F.col(field.name).cast(field.dataType) for field in MANIFEST_SCHEMA])
+    replace_partitions(frame, f"{ids_root.rstrip('/')}/{MANIFEST_DIR}", frame.select("src", "dt"))
 
 
 @dataclass(frozen=True)
@@ -308,8 +306,8 @@ def weekly_ids_all_feeds(
 
     A feed is live when it is not retired before the window's end. Each
     feed's draw is salted ``"<feed>:<end>"``. One pass over the week draws
-    all feeds: the registry (counted, at most ``max_feeds`` rows) is
-    broadcast onto the events. Each live feed's snapshot partition is
+    all feeds: the live feeds are joined to the events, by broadcast up to
+    ``max_feeds`` of them. Each live feed's snapshot partition is
     replaced; a feed with an empty draw gets an empty snapshot. A feed without
     a fraction has no cohort; a fraction outside [0, 1] is an error.
     """
@@ -320,34 +318,27 @@ def weekly_ids_all_feeds(
     bad = [row["src"] for row in live.where(~F.col("fraction").between(0, 1)).limit(20).collect()]
     if bad:
         raise ValueError(f"default_fraction outside [0, 1] for {', '.join(bad)}")
-    feeds = live.collect() if live.count() <= max_feeds else None
-    if feeds is None:
-        raise ValueError(f"more than {max_feeds} live feeds; split the registry")
+    live = live.checkpoint(eager=True)
     rows = events.where(F.col("dt").between(F.lit(first), F.lit(last)) & F.col(key).isNotNull())
-    rows = rows.join(F.broadcast(live), "src", "inner")
+    rows = rows.join(broadcast_if_small(live, max_feeds), "src", "inner")
     salt = F.concat(F.col("src"), F.lit(f":{last.isoformat()}"))
     drawn = rows.where(is_drawn_at(F.col(key), F.col("fraction"), F.lit(seed), salt))
     cohort = drawn.select(key, "src").distinct().withColumn("dt", F.lit(last))
-    names = [r["src"] for r in feeds]
-    scope = F.col("src").isin(names) & (F.col("dt") == F.lit(last))
+    scope = live.select("src", F.lit(last).alias("dt"))
     written = replace_partitions(cohort, ids_root, scope, num_files=num_files)
     # Per-feed sizes from the small table just written, not a second pass over the events.
-    written_ids = events.sparkSession.read.schema(cohort.schema).parquet(ids_root).where(scope)
-    stored = {r[0]: r[1] for r in written_ids.groupBy("src").count().collect()} if written else {}
+    stored = cohort.limit(0)
+    if written:
+        stored = events.sparkSession.read.schema(cohort.schema).parquet(ids_root).where(F.col("dt") == F.lit(last))
+    sizes = stored.groupBy("src").agg(F.count(F.lit(1)).alias("ids"))
+    cohorts = live.join(sizes, "src", "left").select(
+        F.lit(first).alias("window_start"), "fraction", F.lit(int(seed)).alias("seed"), salt.alias("salt"),
+        F.lit("hash").alias("method"), F.coalesce("ids", F.lit(0)).alias("ids"), "src", F.lit(last).alias("dt"),
+    ).checkpoint(eager=True)
     empty = cohort.limit(0)
-    for feed in feeds:
-        if feed["src"] not in stored:
-            replace_partition(empty, ids_root, {"src": feed["src"], "dt": last})
-    record_manifests(
-        events.sparkSession,
-        ids_root,
-        [
-            (first, float(feed["fraction"]), int(seed), f"{feed['src']}:{last.isoformat()}", "hash",
-             int(stored.get(feed["src"], 0)), feed["src"], last)
-            for feed in feeds
-        ],
-        last,
-    )
+    for feed in cohorts.where(F.col("ids") == 0).select("src").toLocalIterator():
+        replace_partition(empty, ids_root, {"src": feed["src"], "dt": last})
+    record_manifests(ids_root, cohorts)
     return JobReport(written, ids_root)
 
 

@@ -20,6 +20,7 @@ from cohortkit.operators.joins import BROADCAST_MAX_IDS, broadcast_if_small, joi
 from cohortkit.sources.partitioned import path_exists
 from cohortkit.sources.sinks import replace_partitions
 
+# Up to this many requests are broadcast; more are joined by a shuffle.
 MAX_REQUESTS = 100_000
 MAX_FEEDS = 100_000
 MAX_REQUEST_DAYS = 1_000_000
@@ -77,20 +78,15 @@ def run_request_batch(
     root = out_root.rstrip("/")
     checked = validate_requests(requests, registry).checkpoint(eager=True)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejected")
-    # The valid requests come to the driver once, capped: they are a small
-    # dimension, and one read gives their count, window bounds and IDs.
-    valid_rows = checked.where(F.col("reason").isNull()).drop("reason").limit(MAX_REQUESTS + 1).collect()
-    if len(valid_rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} valid requests; split the batch")
-    n_valid = len(valid_rows)
+    # One read of the valid requests gives their count and window bounds.
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    n_valid, *bounds = valid.agg(
+        F.count(F.lit(1)), F.min("id_from"), F.max("id_to"), F.min("record_from"), F.max("record_to")
+    ).first()
     snapshot_root, records_root = f"{root}/snapshots", f"{root}/records"
     if n_valid:
-        valid = spark.createDataFrame(valid_rows, checked.drop("reason").schema)
-        bounds = (
-            min(r["id_from"] for r in valid_rows), max(r["id_to"] for r in valid_rows),
-            min(r["record_from"] for r in valid_rows), max(r["record_to"] for r in valid_rows),
-        )
-        ids_scope = F.col("request_id").isin([r["request_id"] for r in valid_rows])
+        ids_scope = valid.select("request_id")
+        as_side = F.broadcast if n_valid <= MAX_REQUESTS else lambda side: side
         # One row per (request, source, day) of its ID window, so the feed is
         # matched by an equi-join on (src, dt) rather than a range test
         # against every request of the feed. Its size is the sum of the
@@ -108,12 +104,12 @@ def run_request_batch(
             .distinct()
             .checkpoint(eager=True)
         )
-        stamps = F.broadcast(valid.select("request_id", "src", F.col("id_to").alias("dt")))
+        stamps = as_side(valid.select("request_id", "src", F.col("id_to").alias("dt")))
         replace_partitions(
             drawn.join(stamps, "request_id").select(key, *REQUEST_PARTITIONS),
             snapshot_root, ids_scope, partition_by=REQUEST_PARTITIONS,
         )
-        windows = F.broadcast(valid.select(
+        windows = as_side(valid.select(
             "request_id", F.col("src").alias("request_src"), "record_from", "record_to", "all_sources"
         ))
         side = drawn.join(windows, "request_id")

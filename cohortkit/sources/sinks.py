@@ -120,8 +120,8 @@ def replace_partitions(
     """Make the partitions selected by ``scope`` hold exactly the rows of ``df``.
 
     ``scope`` names the partitions the caller owns: a predicate on the
-    partition columns, or a DataFrame of partition values (for long lists,
-    matched by a semi join instead of a long disjunction). ``df`` must only
+    partition columns, or a DataFrame of values of some or all of them (for long
+    lists, matched by a semi join instead of a long disjunction). ``df`` must only
     hold rows inside it. Partitions that
     receive rows are replaced by one dynamic-overwrite write, which also
     observes which partitions it filled (a set no larger than the number of
@@ -134,7 +134,8 @@ def replace_partitions(
         stored = spark.read.schema(df.select(*partition_by).schema).parquet(root)
         # Only partition columns are read: answered from directory names.
         if isinstance(scope, DataFrame):
-            owned = stored.join(scope.select(*partition_by).distinct(), list(partition_by), "left_semi")
+            named = [name for name in partition_by if name in scope.columns]
+            owned = stored.join(scope.select(*named).distinct(), named, "left_semi")
         else:
             owned = stored.where(scope)
         present = {tuple(r) for r in owned.select(*partition_by).distinct().collect()}

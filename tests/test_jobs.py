@@ -66,6 +66,11 @@ def test_all_feeds_weekly_job(spark, sf001, scratch):
     assert sum(manifest.values()) == report.rows
     again = weekly_ids_all_feeds(tables.feed_events(), tables.feed_registry(), scratch, "2022-12-11", "2022-12-17")
     assert again.rows == report.rows and rows(read_snapshot_table(spark, scratch)) == before
+    many = weekly_ids_all_feeds(
+        tables.feed_events(), tables.feed_registry(), scratch, "2022-12-11", "2022-12-17", max_feeds=1
+    )
+    assert many.rows == report.rows and rows(read_snapshot_table(spark, scratch)) == before
+    assert {r.src: r.ids for r in read_manifest(spark, scratch).collect()} == manifest
 
 
 def test_one_shot_count_equals_rows_written(spark, sf001, scratch):

@@ -3,6 +3,7 @@
 from oracle import duck_connection
 from pyspark.sql import functions as F
 
+from cohortkit.plans import requests
 from cohortkit.plans.requests import run_request_batch
 from cohortkit.sources import FeedTables
 
@@ -77,3 +78,9 @@ def test_batch_that_draws_nothing_is_reported(spark, sf001, scratch):
     rows = run_request_batch(tables.feed_events(), nothing, tables.feed_registry(), scratch).collect()
     sizes = {(r.cohort_size, r.record_count) for r in rows if r.status == "ok"}
     assert sizes == {(0, 0)}
+
+
+def test_batch_too_large_to_broadcast_gets_the_same_report(spark, sf001, scratch, monkeypatch):
+    usual = sorted(run(spark, sf001, scratch + "/usual").collect())
+    monkeypatch.setattr(requests, "MAX_REQUESTS", 1)
+    assert sorted(run(spark, sf001, scratch + "/large").collect()) == usual
