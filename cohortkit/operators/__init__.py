@@ -16,6 +16,7 @@ from cohortkit.operators.approx import approx_distinct_devices, approx_quantiles
 from cohortkit.operators.extraction import (
     backfill_records,
     cohort_records,
+    event_day_records,
     records_for_ids,
     snapshot_for_each_day,
 )
@@ -34,6 +35,7 @@ from cohortkit.operators.quality import (
     unknown_source_report,
 )
 from cohortkit.operators.sampling import (
+    balanced_cohort,
     fraction_for_target,
     population,
     sample_ids,
@@ -52,6 +54,7 @@ __all__ = [
     "approx_distinct_devices",
     "approx_quantiles",
     "backfill_records",
+    "balanced_cohort",
     "calibrated_weights",
     "cohort_daily_retention",
     "cohort_device_activity",
@@ -62,6 +65,7 @@ __all__ = [
     "dedup_exact_rows",
     "dedup_redeliveries",
     "duplicate_event_report",
+    "event_day_records",
     "feed_daily_volume",
     "follow_ids",
     "fraction_for_target",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import check_window
 from cohortkit.functions.hashing import check_fraction, is_drawn
+from cohortkit.functions.ids import canonical_id
 from cohortkit.operators.filters import scoped
 from cohortkit.operators.joins import BROADCAST_MAX_IDS, follow_ids
 from cohortkit.operators.sampling import sample_ids
@@ -130,3 +131,30 @@ def backfill_records(
     cohort = stored.select(key, F.col(day_col).alias("snapshot_dt"))
     matched = follow_ids(rows, cohort, [key, "snapshot_dt"], broadcast_max_ids=broadcast_max_ids)
     return matched.select(*events.columns, "snapshot_dt")
+
+
+def event_day_records(
+    events: DataFrame,
+    ids: DataFrame,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    *,
+    source: str,
+    key: str = "did",
+    broadcast_max_ids: int = BROADCAST_MAX_IDS,
+) -> DataFrame:
+    """A cohort's events of some days by their own time, each event once.
+
+    IDs match in canonical form, however either side spells them. Late and
+    re-sent deliveries count with the day of their event. Of an event's
+    deliveries the first one is kept (least ``received_at``, ``dt``, ID and
+    ``ts``), chosen among the cohort's records only. Returns the columns of
+    ``events``, with ``key`` in canonical form, and ``event_day``.
+    """
+    canonical = canonical_id(F.col(key))
+    rows = scoped(events, start, end, source, day_col="ts").withColumn(key, canonical)
+    cohort = ids.select(canonical.alias(key))
+    rows = follow_ids(rows, cohort, key, broadcast_max_ids=broadcast_max_ids)
+    order = F.struct("received_at", "dt", key, "ts")
+    first = rows.groupBy("event_id").agg(F.min_by(F.struct(*events.columns), order).alias("row"))
+    return first.select("row.*").withColumn("event_day", F.to_date("ts"))

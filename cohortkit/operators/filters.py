@@ -11,22 +11,39 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.dates import as_day, check_window
 
 
+def is_timestamp(df: DataFrame, column: str) -> bool:
+    """Whether a column holds points in time rather than days."""
+    return isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType))
+
+
+def within_days(df: DataFrame, day_col: str, first: _dt.date, last: _dt.date) -> Column:
+    """Whether ``day_col``, a date or a timestamp, falls on a day of [first, last].
+
+    The last day of a timestamp column counts up to midnight. The column is
+    compared bare, so the test is pushed down for either type.
+    """
+    if not is_timestamp(df, day_col):
+        return F.col(day_col).between(F.lit(first), F.lit(last))
+    kind = df.schema[day_col].dataType
+    return (F.col(day_col) >= F.lit(first).cast(kind)) & (F.col(day_col) < F.lit(last + _dt.timedelta(days=1)).cast(kind))
+
+
 def in_window(df: DataFrame, start: str | _dt.date, end: str | _dt.date, day_col: str = "dt") -> DataFrame:
     """Rows whose day lies in the closed window [start, end]."""
-    first, last = check_window(start, end)
-    return df.where(F.col(day_col).between(F.lit(first), F.lit(last)))
+    return df.where(within_days(df, day_col, *check_window(start, end)))
 
 
 def on_day(df: DataFrame, day: str | _dt.date, day_col: str = "dt") -> DataFrame:
     """Rows of one day."""
-    return df.where(F.col(day_col) == F.lit(as_day(day)))
+    day = as_day(day)
+    return df.where(within_days(df, day_col, day, day) if is_timestamp(df, day_col) else F.col(day_col) == F.lit(day))
 
 
 def from_source(df: DataFrame, source: str, source_col: str = "src") -> DataFrame:

@@ -210,3 +210,43 @@ def fraction_for_target(
         (F.col("k").cast("double") / F.lit(res)).alias("fraction"),
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
     )
+
+
+def balanced_cohort(
+    events: DataFrame,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    per_group: int,
+    *,
+    source: str,
+    group_col: str = "country",
+    seed: int = 42,
+    key: str = "did",
+    source_col: str = "src",
+    day_col: str = "dt",
+) -> DataFrame:
+    """Equally many keys from every group, with the weights that undo it.
+
+    A key belongs to the group (trimmed, upper-cased) that most of its rows
+    name, of equals the first in binary order. The ``per_group`` keys with the
+    least hash points are drawn from each group, or all if it has fewer;
+    ``weight`` is how many keys of the group each stands for. Rows without a
+    key or group do not count.
+
+    The rank filter sits directly on its window, so every map task passes on
+    no more than ``per_group`` keys of a group, however large the group is.
+    """
+    first, last = check_window(start, end)
+    rows = scoped(events, first, last, source, day_col, source_col).where(F.col(key).isNotNull())
+    rows = rows.select(key, F.upper(F.trim(F.col(group_col))).alias(group_col)).where(F.col(group_col).isNotNull())
+    named = rows.groupBy(key, group_col).agg((-F.count(F.lit(1))).alias("less"))
+    home = named.groupBy(key).agg(F.min(F.struct("less", group_col)).alias("home"))
+    home = home.select(key, F.col(f"home.{group_col}").alias(group_col))
+    sizes = home.groupBy(group_col).agg(F.count(F.lit(1)).alias("size"))
+    ranks = Window.partitionBy(group_col).orderBy("point", key)
+    ranked = home.withColumn("point", draw_hex(F.col(key), seed)).withColumn("rank", F.row_number().over(ranks))
+    drawn = ranked.where(F.col("rank") <= F.lit(per_group)).join(sizes, group_col)
+    return drawn.select(
+        key, F.lit(source).alias(source_col), F.lit(last).alias(day_col), group_col,
+        (F.col("size") / F.least("size", F.lit(per_group))).alias("weight"),
+    )

@@ -77,6 +77,17 @@ def snapshot_overlap(snapshots: DataFrame, key: str = "did", by: Sequence[str] =
     return report.withColumn("jaccard", F.when(union > 0, F.col("common") / union))
 
 
+def live_feed_weeks(registry: DataFrame, first_saturday: str | _dt.date, last_saturday: str | _dt.date) -> DataFrame:
+    """One row (``src``, ``dt``, ``fraction``) per registered feed and Saturday of the range on which it was live."""
+    first, last = check_window(first_saturday, last_saturday)
+    weeks = registry.select(
+        "src", "onboarded", "retired", F.col("default_fraction").alias("fraction"),
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("dt"),
+    )
+    live = (F.col("onboarded") <= F.col("dt")) & (F.col("retired").isNull() | (F.col("retired") >= F.col("dt")))
+    return weeks.where(live).select("src", "dt", "fraction")
+
+
 def missing_snapshots(
     snapshots: DataFrame,
     registry: DataFrame,
@@ -90,13 +101,6 @@ def missing_snapshots(
     with the stored ``(src, dt)`` pairs. A snapshot of only NULL IDs counts
     as present.
     """
-    first, last = check_window(first_saturday, last_saturday)
-    weeks = registry.select(
-        "src", "onboarded", "retired",
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("dt"),
-    )
-    live = weeks.where(
-        (F.col("onboarded") <= F.col("dt")) & (F.col("retired").isNull() | (F.col("retired") >= F.col("dt")))
-    )
+    live = live_feed_weeks(registry, first_saturday, last_saturday)
     stored = snapshots.select("src", "dt").distinct()
     return live.select("src", "dt").join(stored, ["src", "dt"], "left_anti")

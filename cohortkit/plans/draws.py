@@ -116,3 +116,9 @@ def cohort_redraw_overlap(spark: SparkSession, data_dir: str, source: str = "pan
         weekly = weekly.withColumn("method", F.lit(method))
         cohorts = weekly if cohorts is None else cohorts.unionByName(weekly)
     return snapshot_overlap(cohorts, by=("src", "method"))
+
+
+def equal_country_cohort(spark: SparkSession, data_dir: str, source: str = "bidgrid", start: str = "2022-12-11",
+                         end: str = "2022-12-17", per_country: int = 20, seed: int = 42) -> DataFrame:
+    """Equally many devices from every country a feed saw in a week, with the weights that undo it."""
+    return sampling.balanced_cohort(_events(spark, data_dir), start, end, per_country, source=source, seed=seed)

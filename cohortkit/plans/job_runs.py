@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.functions.dates import as_day, days_between
+from cohortkit.operators.extraction import event_day_records
+from cohortkit.operators.joins import join_by_key
 from cohortkit.operators.sampling import sample_ids
+from cohortkit.plans.history import rebuild_history
 from cohortkit.plans.jobs import CohortJobs, backfill, one_shot_cohort, weekly_ids_all_feeds
+from cohortkit.plans.related import Link, store_related_subset
 from cohortkit.plans.requests import run_request_batch
 from cohortkit.schema import FEED_COLUMNS, FEED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from cohortkit.session import fresh_path
-from cohortkit.sources.partitioned import read_events, read_manifest, read_snapshot_table
-from cohortkit.sources.sinks import append_to_table, escape_partition_value, write_partitioned
+from cohortkit.sources.partitioned import read_events, read_manifest, read_snapshot, read_snapshot_table
+from cohortkit.sources.sinks import append_to_table, escape_partition_value, replace_partitions, write_partitioned
 from cohortkit.sources.tables import FeedTables
 
 
@@ -155,3 +160,64 @@ def write_catalog_table_append(spark: SparkSession, data_dir: str, source: str =
     table = f"cohort_snapshots_{uuid.uuid4().hex[:12]}"
     append_to_table(rows.select(*SNAPSHOT_COLUMNS), table, location=fresh_path(spark, table))
     return spark.table(table).select(*[F.col(c).cast(SNAPSHOT_SCHEMA[c].dataType) for c in SNAPSHOT_COLUMNS])
+
+
+def app_cohort_jobs(spark: SparkSession, data_dir: str, source: str = "adlayer", start: str = "2022-12-18",
+                    end: str = "2022-12-24", fraction: float = 0.2, seed: int = 42,
+                    last_day: str = "2022-12-31") -> DataFrame:
+    """Apps sampled instead of devices: one feed's apps stored, then followed into every feed day by day."""
+    jobs = CohortJobs(FeedTables(spark, data_dir).feed_events(), source, fresh_path(spark, "app-snapshots"),
+                      fresh_path(spark, "app-records"), key="app_bundle")
+    jobs.run_ids(start, end, fraction, seed=seed)
+    for day in days_between(as_day(end), as_day(last_day))[1:]:
+        jobs.run_records(end, day, all_sources=True)
+    return jobs.stored_records()
+
+
+EVENT_LOG = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+
+
+def event_log_cohort_jobs(spark: SparkSession, data_dir: str, source: str = "click", start: str = "2024-01-07",
+                          end: str = "2024-01-13", fraction: float = 0.2, seed: int = 42,
+                          last_day: str = "2024-01-20") -> DataFrame:
+    """The weekly and daily jobs on a product's event log: numeric users, event types as feeds, timestamps as days."""
+    events = spark.read.schema(EVENT_LOG).parquet(f"{data_dir}/events.parquet")
+    jobs = CohortJobs(events, source, fresh_path(spark, "user-snapshots"), fresh_path(spark, "user-records"),
+                      key="user_id", source_col="event_type", day_col="ts")
+    jobs.run_ids(start, end, fraction, seed=seed)
+    for day in days_between(as_day(end), as_day(last_day))[1:]:
+        jobs.run_records(end, day)
+    return jobs.stored_records()
+
+
+def sample_history_rebuild(spark: SparkSession, data_dir: str, first_saturday: str = "2022-12-10",
+                           last_saturday: str = "2023-01-14", seed: int = 42) -> DataFrame:
+    """Every live feed's cohort of every week, and its feed's records of the week after."""
+    tables = FeedTables(spark, data_dir)
+    records_root = fresh_path(spark, "history-records")
+    rebuild_history(tables.feed_events(), tables.feed_registry(), fresh_path(spark, "history-snapshots"), records_root,
+                    first_saturday, last_saturday, seed=seed)
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("snapshot_dt", T.DateType())])
+    return read_events(spark, records_root, schema)
+
+
+def related_tables_subset(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A tenth of the customers with all their orders and line items; the line items with their customer."""
+    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("customer", "orders", "lineitem")}
+    links = [Link("orders", "o_custkey", "customer", "c_custkey"), Link("lineitem", "l_orderkey", "orders", "o_orderkey")]
+    kept = store_related_subset(tables, links, fresh_path(spark, "related"), "c_custkey", fraction, seed=seed)
+    owners = kept["orders"].select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
+    return join_by_key(kept["lineitem"], owners, "l_orderkey", "inner")
+
+
+def event_day_cohort_extract(spark: SparkSession, data_dir: str, source: str = "tapstream",
+                             snapshot_date: str = "2022-12-17", start: str = "2022-12-18",
+                             end: str = "2022-12-24") -> DataFrame:
+    """A stored cohort's events by the day they happened, every spelling of an ID matched, each event once."""
+    tables = FeedTables(spark, data_dir)
+    ids = read_snapshot(spark, tables.path("cohort_snapshots"), source, snapshot_date)
+    records = event_day_records(tables.feed_events(), ids, start, end, source=source)
+    root = fresh_path(spark, "event-days")
+    scope = (F.col("src") == F.lit(source)) & F.col("event_day").between(F.lit(as_day(start)), F.lit(as_day(end)))
+    replace_partitions(records, root, scope, partition_by=("src", "event_day"))
+    return spark.read.schema(records.schema).parquet(root).select(*records.columns)

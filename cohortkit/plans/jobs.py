@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import as_day, check_window
 from cohortkit.functions.hashing import check_fraction, is_drawn, is_drawn_at
 from cohortkit.operators.extraction import backfill_records, cohort_records, records_for_ids
+from cohortkit.operators.filters import is_timestamp
 from cohortkit.operators.joins import BROADCAST_MAX_IDS, broadcast_if_small
 from cohortkit.operators.sampling import sample_ids
 from cohortkit.operators.snapshots import damaged_snapshots, snapshot_dedup
-from cohortkit.schema import MANIFEST_SCHEMA
+from cohortkit.schema import MANIFEST_SCHEMA, snapshot_schema
 from cohortkit.sources.partitioned import (
     MANIFEST_DIR,
     path_exists,
@@ -33,8 +34,10 @@ from cohortkit.sources.partitioned import (
     snapshot_present,
 )
 from cohortkit.sources.sinks import (
+    finish_rewrites,
     replace_partition,
     replace_partitions,
+    rewrite_partitions,
     write_partitioned,
 )
 
@@ -91,7 +94,10 @@ class CohortJobs:
     """One source's events bound to its snapshot table and its record table.
 
     ``run_records`` reads the snapshot that ``run_ids`` stored, so the two
-    jobs share state only through the snapshot table on disk.
+    jobs share state only through the snapshot table on disk. ``key`` is the
+    column that is sampled, of any text or integer type. An event log of another shape
+    names its source column and its day column, which may be a timestamp;
+    all its columns are payload and come back from ``stored_records``.
     """
 
     events: DataFrame
@@ -99,11 +105,27 @@ class CohortJobs:
     ids_root: str
     records_root: str
     key: str = "did"
+    source_col: str = "src"
+    day_col: str = "dt"
 
     @property
     def spark(self) -> SparkSession:
         return self.events.sparkSession
 
+    @property
+    def record_partitions(self) -> tuple[str, str]:
+        """Names of the source and day directories of the record table.
+
+        A log that carries timestamps has no day column, so its records are
+        filed under one of a name that the log does not use.
+        """
+        day = self.day_col
+        if is_timestamp(self.events, day):
+            day = f"{day}_day"
+            while day in self.events.columns:
+                day += "_"
+        return self.source_col, day
+
     def run_ids(
         self,
         start: str | _dt.date,
@@ -130,8 +152,8 @@ class CohortJobs:
             salt = f"{self.source}:{last.isoformat()}"
         cohort = sample_ids(
             self.events, first, last, fraction, source=self.source, seed=seed, salt=salt,
-            method=method, key=self.key,
-        )
+            method=method, key=self.key, source_col=self.source_col, day_col=self.day_col,
+        ).select(self.key, F.lit(self.source).alias("src"), F.lit(last).alias("dt"))
         if mode == "replace":
             written = replace_partition(
                 cohort, self.ids_root, {"src": self.source, "dt": last}, num_files=num_files
@@ -171,18 +193,27 @@ class CohortJobs:
             snap, day, all_sources=all_sources, keep_duplicates=keep_duplicates,
             broadcast_max_ids=broadcast_max_ids,
         )
+        filed = self.record_partitions
+        records = records.withColumn(filed[1], F.lit(day))
         if mode != "replace":
-            written = write_partitioned(records, self.records_root, mode=mode, num_files=num_files)
+            written = write_partitioned(
+                records, self.records_root, mode=mode, num_files=num_files, partition_by=filed
+            )
         elif all_sources:
             written = replace_partitions(
-                records, self.records_root, F.col("dt") == F.lit(day), num_files=num_files
+                records, self.records_root, F.col(filed[1]) == F.lit(day), num_files=num_files, partition_by=filed
             )
         else:
             written = replace_partition(
-                records, self.records_root, {"src": self.source, "dt": day}, num_files=num_files
+                records, self.records_root, dict(zip(filed, (self.source, day))), num_files=num_files
             )
         return JobReport(written, self.records_root)
 
+    def stored_records(self) -> DataFrame:
+        """All records stored so far, in the columns and types of the events."""
+        return self.spark.read.schema(self.events.schema).parquet(self.records_root).select(
+            *[F.col(f"`{name}`") for name in self.events.columns]
+        )
 
     def recorded_draw(self, snapshot_date: str | _dt.date, ids: DataFrame) -> Column | None:
         """The hash draw that every ID of snapshot ``(source, snapshot_date)`` passes, if the manifest names one.
@@ -219,20 +250,18 @@ class CohortJobs:
         possibly drawn IDs reach the membership join.
         """
         snap = as_day(snapshot_date)
-        ids = _snapshot_or_empty(self.spark, self.ids_root, self.source, snap, self.key)
+        schema = snapshot_schema(self.key, self.events.schema[self.key].dataType)
+        if path_exists(self.spark, self.ids_root):
+            ids = read_snapshot(self.spark, self.ids_root, self.source, snap, self.key, schema)
+        else:
+            ids = self.spark.createDataFrame([], schema).select(self.key)
         return records_for_ids(
             self.events, ids, day, source=None if all_sources else self.source,
             keep_duplicates=keep_duplicates, key=self.key, draw=self.recorded_draw(snap, ids),
-            broadcast_max_ids=broadcast_max_ids,
+            broadcast_max_ids=broadcast_max_ids, source_col=self.source_col, day_col=self.day_col,
         )
 
 
-def _snapshot_or_empty(spark: SparkSession, root: str, source: str, day: _dt.date, key: str) -> DataFrame:
-    if path_exists(spark, root):
-        return read_snapshot(spark, root, source, day, key=key)
-    return spark.createDataFrame([], f"`{key}` string")
-
-
 def store_source_ids(
     spark: SparkSession,
     source_dir: str,
@@ -308,7 +337,7 @@ def weekly_ids_all_feeds(
     feed's draw is salted ``"<feed>:<end>"``. One pass over the week draws
     all feeds: the live feeds are joined to the events, by broadcast up to
     ``max_feeds`` of them. Each live feed's snapshot partition is
-    replaced; a feed with an empty draw gets an empty snapshot. A feed without
+    replaced; the manifest records a feed with an empty draw as present. A feed without
     a fraction has no cohort; a fraction outside [0, 1] is an error.
     """
     first, last = check_window(start, end)
@@ -335,9 +364,6 @@ def weekly_ids_all_feeds(
         F.lit(first).alias("window_start"), "fraction", F.lit(int(seed)).alias("seed"), salt.alias("salt"),
         F.lit("hash").alias("method"), F.coalesce("ids", F.lit(0)).alias("ids"), "src", F.lit(last).alias("dt"),
     ).checkpoint(eager=True)
-    empty = cohort.limit(0)
-    for feed in cohorts.where(F.col("ids") == 0).select("src").toLocalIterator():
-        replace_partition(empty, ids_root, {"src": feed["src"], "dt": last})
     record_manifests(ids_root, cohorts)
     return JobReport(written, ids_root)
 
@@ -345,18 +371,18 @@ def weekly_ids_all_feeds(
 def repair_snapshots(spark: SparkSession, ids_root: str, key: str = "did") -> JobReport:
     """Rewrite only the stored snapshots holding repeated or NULL IDs, each ID once.
 
-    The repaired rows are checkpointed before the write, so the job never
-    reads the files it is replacing. A snapshot of only NULL IDs ends
-    present and empty. Returns the number of rows written.
+    A run that is stopped loses no ID: the next one first completes what it
+    began. A snapshot of only NULL IDs ends present and empty. Returns the
+    number of rows written.
     """
-    table = read_snapshot_table(spark, ids_root)
+    finish_rewrites(spark, ids_root)
+    table = read_snapshot_table(spark, ids_root, snapshot_schema(key))
     # One row per damaged snapshot partition: a catalog-sized list.
     damaged = damaged_snapshots(table, key).checkpoint(eager=True)
     if damaged.isEmpty():
         return JobReport(0, ids_root)
     owned = table.join(broadcast_if_small(damaged, MAX_PARTITIONS), ["src", "dt"], "left_semi")
-    repaired = snapshot_dedup(owned, key).checkpoint(eager=True)
-    written = replace_partitions(repaired, ids_root, damaged)
+    written = rewrite_partitions(snapshot_dedup(owned, key), ids_root, damaged)
     return JobReport(written, ids_root)
 
 

@@ -127,7 +127,10 @@ def run_request_batch(
     counts = None
     for name, path in (("cohort_size", snapshot_root), ("record_count", records_root)):
         if path_exists(spark, path):
-            stored = spark.read.schema("request_id bigint").parquet(path).groupBy("request_id").agg(F.count(F.lit(1)).alias(name))
+            # Only this batch's own partitions are counted, however many requests are stored.
+            stored = spark.read.schema("request_id bigint").parquet(path)
+            stored = stored.join(broadcast_if_small(valid.select("request_id"), MAX_REQUESTS), "request_id", "left_semi")
+            stored = stored.groupBy("request_id").agg(F.count(F.lit(1)).alias(name))
         else:
             stored = spark.createDataFrame([], f"request_id bigint, {name} bigint")
         counts = stored if counts is None else counts.join(stored, "request_id", "full")

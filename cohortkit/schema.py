@@ -30,13 +30,19 @@ FEED_SCHEMA = T.StructType(
 )
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("did", T.StringType()),
-        T.StructField("src", T.StringType()),
-        T.StructField("dt", T.DateType()),
-    ]
-)
+
+def snapshot_schema(key: str = "did", kind: T.DataType | None = None) -> T.StructType:
+    """Columns of a snapshot table whose cohorts are keyed by ``key`` (text unless ``kind`` says otherwise)."""
+    return T.StructType(
+        [
+            T.StructField(key, kind or T.StringType()),
+            T.StructField("src", T.StringType()),
+            T.StructField("dt", T.DateType()),
+        ]
+    )
+
+
+SNAPSHOT_SCHEMA = snapshot_schema()
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
 REGISTRY_SCHEMA = T.StructType(

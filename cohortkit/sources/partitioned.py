@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.dates import as_day
-from cohortkit.schema import FEED_SCHEMA, MANIFEST_SCHEMA, SNAPSHOT_SCHEMA
+from cohortkit.schema import FEED_SCHEMA, MANIFEST_SCHEMA, SNAPSHOT_SCHEMA, snapshot_schema
 
 MANIFEST_DIR = "_manifest"
 
@@ -80,13 +80,14 @@ def read_snapshot(
     source: str,
     day: str | _dt.date,
     key: str = "did",
-    schema: T.StructType = SNAPSHOT_SCHEMA,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """The IDs of one stored cohort, addressed by source and snapshot date.
 
     Rows come back as stored: a cohort stored twice yields each ID twice.
+    Keys are read as text unless ``schema`` gives them another type.
     """
-    table = read_snapshot_table(spark, path, schema)
+    table = read_snapshot_table(spark, path, schema or snapshot_schema(key))
     return table.where((F.col("src") == F.lit(source)) & (F.col("dt") == F.lit(as_day(day)))).select(key)
 
 

@@ -17,13 +17,21 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.session import fresh_path
 from cohortkit.sources.partitioned import path_exists
 
 PARTITION_COLUMNS = ("src", "dt")
+# Emptied partitions are cleared by one small write each, this many at a time.
+CLEARED_AT_ONCE = 16
+# What rewrites of a table's own rows were begun and completed; skipped by partition discovery.
+REWRITE_DIR = "_rewrites"
+REWRITE_SCHEMA = "path string, state string, at timestamp"
 
 # Characters that Hive-style partition directory names escape as %XX.
 PATH_ESCAPED_CHARS = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)}
@@ -122,38 +130,82 @@ def replace_partitions(
     ``scope`` names the partitions the caller owns: a predicate on the
     partition columns, or a DataFrame of values of some or all of them (for long
     lists, matched by a semi join instead of a long disjunction). ``df`` must only
-    hold rows inside it. Partitions that
-    receive rows are replaced by one dynamic-overwrite write, which also
-    observes which partitions it filled (a set no larger than the number of
-    partitions written). Existing partitions in scope that received no rows
-    are cleared. Partitions outside the scope are never touched.
+    hold rows inside it. Partitions that receive rows are replaced by one
+    dynamic-overwrite write. A partition in scope that still has one of its old
+    files afterwards received none, and is cleared. Partitions outside the scope
+    are never touched.
     """
     spark = df.sparkSession
-    present: set[tuple] = set()
+    before = None
     if path_exists(spark, root):
-        stored = spark.read.schema(df.select(*partition_by).schema).parquet(root)
-        # Only partition columns are read: answered from directory names.
-        if isinstance(scope, DataFrame):
-            named = [name for name in partition_by if name in scope.columns]
-            owned = stored.join(scope.select(*named).distinct(), named, "left_semi")
-        else:
-            owned = stored.where(scope)
-        present = {tuple(r) for r in owned.select(*partition_by).distinct().collect()}
-    observation = Observation("partitions")
-    out = _shape(df, num_files, partition_by).observe(
-        observation,
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.struct(*partition_by)).alias("filled"),
-    )
-    out.write.partitionBy(*partition_by).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(root)
-    metrics = observation.get
-    filled = {tuple(r) for r in (metrics.get("filled") or [])}
-    empty = df.limit(0)
-    for key in sorted(present - filled, key=str):
-        replace_partition(empty, root, dict(zip(partition_by, key)))
-    return int(metrics["rows"])
+        before = _owned_files(df, root, scope, partition_by).checkpoint(eager=True)
+        if before.isEmpty():
+            before = None
+    written = write_partitioned(df, root, mode="replace", num_files=num_files, partition_by=partition_by)
+    if before is not None:
+        after = _owned_files(df, root, scope, partition_by).select("file")
+        emptied = before.join(after, "file", "left_semi").select(*partition_by).distinct()
+        schema = df.limit(0)
+
+        def clear(row: Row) -> None:
+            replace_partition(schema, root, dict(zip(partition_by, row)))
+
+        with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+            list(pool.map(inheritable_thread_target(spark)(clear), emptied.toLocalIterator()))
+    return written
+
+
+def _owned_files(df: DataFrame, root: str, scope: Column | DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """(partition values, ``file``) of what is stored in scope: only directory names and file sizes are read."""
+    stored = df.sparkSession.read.schema(df.select(*partition_by).schema).parquet(root)
+    stored = stored.select(*partition_by, F.col("_metadata.file_path").alias("file")).distinct()
+    if not isinstance(scope, DataFrame):
+        return stored.where(scope)
+    named = [name for name in partition_by if name in scope.columns]
+    return stored.join(scope.select(*named).distinct(), named, "left_semi")
+
+
+def rewrite_partitions(
+    kept: DataFrame, root: str, scope: DataFrame, *, partition_by: Sequence[str] = PARTITION_COLUMNS
+) -> int:
+    """Replace the partitions of ``scope`` by ``kept``, rows that were read from the same table.
+
+    The rows are first written to the scratch folder, and a log under the
+    table says where. Only then does the table change. If the run stops while
+    it does, ``finish_rewrites`` repeats the replacement from those rows, so
+    none of them is lost, whatever the stop left of the old files.
+    """
+    spark = kept.sparkSession
+    path = fresh_path(spark, "rewrite")
+    scope.select(*partition_by).distinct().write.parquet(f"{path}/scope")
+    kept.write.parquet(f"{path}/rows")
+    _log_rewrite(spark, root, path, "started")
+    return _apply_rewrite(spark, root, path)
+
+
+def finish_rewrites(spark: SparkSession, root: str) -> int:
+    """Complete the rewrites that a stopped run began under ``root``; return how many."""
+    log = f"{root.rstrip('/')}/{REWRITE_DIR}"
+    if not path_exists(spark, log):
+        return 0
+    steps = spark.read.schema(REWRITE_SCHEMA).parquet(log).groupBy("path")
+    begun = steps.agg(F.min("at").alias("at"), F.max(F.col("state") == "done").alias("done")).where("not done")
+    paths = [row["path"] for row in begun.orderBy("at").collect()]
+    for path in paths:
+        _apply_rewrite(spark, root, path)
+    return len(paths)
+
+
+def _apply_rewrite(spark: SparkSession, root: str, path: str) -> int:
+    rows, scope = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/scope")
+    written = replace_partitions(rows, root, scope, partition_by=scope.columns)
+    _log_rewrite(spark, root, path, "done")
+    return written
+
+
+def _log_rewrite(spark: SparkSession, root: str, path: str, state: str) -> None:
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.lit(state).alias("state"), F.current_timestamp().alias("at"))
+    entry.write.mode("append").parquet(f"{root.rstrip('/')}/{REWRITE_DIR}")
 
 
 def partition_scope(values: dict) -> Column:

@@ -10,7 +10,10 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("feed_events", "cohort_snapshots", "sample_store", "feed_registry", "sampling_requests")
+TABLES = (
+    "feed_events", "cohort_snapshots", "sample_store", "feed_registry", "sampling_requests",
+    "events", "customer", "orders", "lineitem",
+)
 SQL_DIR = Path(__file__).resolve().parent.parent / "cohortkit" / "plans" / "sql"
 
 
