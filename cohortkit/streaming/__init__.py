@@ -8,6 +8,7 @@ from cohortkit.streaming.feed_stream import (
     panel_counts,
     panel_counts_stream,
 )
+from cohortkit.streaming.two_step import two_step_records, two_step_stream
 
 __all__ = [
     "feed_stream",
@@ -16,4 +17,6 @@ __all__ = [
     "follow_cohort_stream",
     "panel_counts",
     "panel_counts_stream",
+    "two_step_records",
+    "two_step_stream",
 ]

@@ -9,10 +9,9 @@ off: no file is processed twice and none is skipped.
   written to a Parquet sink partitioned by ``src`` and ``dt`` (the sink's
   own log makes its output exactly-once).
 * ``panel_counts_stream``: per micro-batch partial counts of panel rows per
-  ``(src, dt, id)``, each batch written to its own ``batch_id`` partition by
-  overwrite, so replaying a batch after a failure rewrites rather than
-  duplicates it; ``panel_counts`` folds the partials into final counts.
-  Nothing is dropped as late: there is no watermark.
+  ``(src, dt, id)``, kept in a ``BatchTable``, so replaying a batch after a
+  failure rewrites rather than duplicates it; ``panel_counts`` folds the
+  partials into final counts. Nothing is dropped as late: there is no watermark.
 * ``first_seen_stream``: each micro-batch's earliest arrival and day per panel
   ID and source, kept in the same way; ``first_seen`` folds them, so a row that
   arrives late with an earlier time corrects the value given before.
@@ -31,6 +30,7 @@ from cohortkit.functions.dates import check_window
 from cohortkit.functions.hashing import is_drawn
 from cohortkit.operators.joins import BROADCAST_MAX_IDS
 from cohortkit.schema import FEED_SCHEMA
+from cohortkit.streaming.batch_table import BatchTable
 
 
 def feed_stream(
@@ -88,28 +88,19 @@ def follow_cohort_stream(
 def _write_partials(
     rows: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
-    sink_root: str,
+    table: BatchTable,
     checkpoint: str,
     available_now: bool,
 ) -> StreamingQuery:
-    """Start a query that writes each micro-batch, reduced, to its own ``batch_id`` partition."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            reduce(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink_root)
-        )
-
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Start a query that adds each micro-batch, reduced, to ``table``."""
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: table.add(reduce(batch), batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-PARTIAL_SCHEMA = "src string, dt date, did string, n bigint, batch_id bigint"
+def _counts(sink_root: str, key: str) -> BatchTable:
+    schema = T.StructType.fromDDL(f"src string, dt date, `{key}` string, n bigint")
+    return BatchTable(sink_root.rstrip("/"), schema, lambda rows: rows.groupBy("src", "dt", key).agg(F.sum("n").alias("n")))
 
 
 def panel_counts_stream(
@@ -126,19 +117,22 @@ def panel_counts_stream(
     """Start a query that writes per-batch panel counts per ``(src, dt, id)``."""
     panel = stream.where(is_drawn(F.col(key), fraction, seed, salt)).select("src", "dt", key)
     count = lambda batch: batch.groupBy("src", "dt", key).agg(F.count(F.lit(1)).alias("n"))
-    return _write_partials(panel, count, sink_root, checkpoint, available_now)
+    return _write_partials(panel, count, _counts(sink_root, key), checkpoint, available_now)
 
 
 def panel_counts(spark: SparkSession, sink_root: str, key: str = "did") -> DataFrame:
     """Final per-(src, dt) panel records and distinct panel IDs from the partial counts."""
-    partials = spark.read.schema(PARTIAL_SCHEMA.replace("did", key)).parquet(sink_root)
-    per_id = partials.groupBy("src", "dt", key).agg(F.sum("n").alias("n"))
+    counts = _counts(sink_root, key)
+    per_id = counts.reduce(counts.read(spark))
     return per_id.groupBy("src", "dt").agg(
         F.sum("n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("devices")
     )
 
 
-FIRST_SEEN_SCHEMA = "did string, src string, first_seen timestamp_ntz, first_dt date, batch_id bigint"
+def _firsts(sink_root: str, key: str) -> BatchTable:
+    schema = T.StructType.fromDDL(f"`{key}` string, src string, first_seen timestamp_ntz, first_dt date")
+    earliest = [F.min(name).alias(name) for name in ("first_seen", "first_dt")]
+    return BatchTable(sink_root.rstrip("/"), schema, lambda rows: rows.groupBy(key, "src").agg(*earliest))
 
 
 def first_seen_stream(
@@ -157,10 +151,10 @@ def first_seen_stream(
     earliest = lambda batch: batch.groupBy(key, "src").agg(
         F.min("received_at").alias("first_seen"), F.min("dt").alias("first_dt")
     )
-    return _write_partials(panel, earliest, sink_root, checkpoint, available_now)
+    return _write_partials(panel, earliest, _firsts(sink_root, key), checkpoint, available_now)
 
 
 def first_seen(spark: SparkSession, sink_root: str, key: str = "did") -> DataFrame:
     """Each panel ID once per source, with the least arrival and day of all batches so far."""
-    partials = spark.read.schema(FIRST_SEEN_SCHEMA.replace("did", key, 1)).parquet(sink_root)
-    return partials.groupBy(key, "src").agg(F.min("first_seen").alias("first_seen"), F.min("first_dt").alias("first_dt"))
+    firsts = _firsts(sink_root, key)
+    return firsts.reduce(firsts.read(spark))

@@ -1,12 +1,14 @@
 """Streaming jobs: stopped and restarted on their checkpoint, they neither repeat nor drop rows."""
 
 import datetime as dt
+import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions import is_drawn
-from cohortkit.schema import FEED_COLUMNS
+from cohortkit.schema import FEED_COLUMNS, FEED_SCHEMA
 from cohortkit.session import fresh_path
 from cohortkit.sources import FeedTables, read_events, read_snapshot
 from cohortkit.streaming import (
@@ -16,7 +18,10 @@ from cohortkit.streaming import (
     follow_cohort_stream,
     panel_counts,
     panel_counts_stream,
+    two_step_records,
+    two_step_stream,
 )
+from cohortkit.streaming.batch_table import BatchTable
 
 
 @pytest.fixture
@@ -99,3 +104,58 @@ def test_follow_cohort_stream_with_the_draw_as_prefilter(spark, arrivals):
                              start="2022-12-18", end="2022-12-24", draw=draw).awaitTermination()
         outputs.append(bag(read_events(spark, sink).select(*FEED_COLUMNS)))
     assert outputs[0] == outputs[1] and outputs[0]
+
+
+WEEKS = [dt.date(2023, 1, 7) + dt.timedelta(days=7 * w) for w in range(3)]
+
+
+def two_step_rows(spark):
+    """Made-up rows: IDs seen in some of three weeks, repeats, other sources and missing IDs."""
+    full = []
+    for i in range(60):
+        for w, day in enumerate(WEEKS):
+            if (i >> w) & 1 or i % 7 == 0:
+                full += [(i * 10 + w, f"d{i}", "a" if i % 5 else "b", day)] * (1 + (i % 11 == 0))
+    full.append((999, None, "a", WEEKS[1]))
+    return [(e, d, s, day, None, dt.datetime.combine(day, dt.time(1)), None, None, None, None, None, None, None) for e, d, s, day in full]
+
+
+@pytest.mark.parametrize("lots, epoch", [(1, 500), (5, 2), (7, 1)])
+def test_two_step_stream_ignores_order_and_division(spark, lots, epoch):
+    rows = two_step_rows(spark)
+    random.Random(lots).shuffle(rows)
+    folder, root, checkpoint = (fresh_path(spark, name) for name in ("arrivals", "two-step", "checkpoint"))
+    for lot in range(lots):
+        spark.createDataFrame(rows[lot::lots], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        two_step_stream(feed_stream(spark, folder), root, checkpoint, 0.5, source="a", epoch=epoch).awaitTermination()
+    drawn = lambda did, day: int(hashlib.md5(f"42:a:{day}:{did}".encode()).hexdigest()[:8], 16) < 1 << 31
+    cohort = {(r[1], r[3]) for r in rows if r[2] == "a" and r[1] and drawn(r[1], r[3])}
+    week = dt.timedelta(days=7)
+    wanted = sorted((r[0], r[3] - week) for r in rows if r[2] == "a" and (r[1], r[3] - week) in cohort)
+    got = two_step_records(spark, root, epoch=epoch).select("event_id", "snapshot_dt").collect()
+    assert sorted(map(tuple, got)) == wanted and wanted
+
+
+def test_a_batch_stopped_midway_is_replayed_without_repeats(spark, monkeypatch):
+    rows = two_step_rows(spark)
+    folder, root, checkpoint = (fresh_path(spark, name) for name in ("arrivals", "two-step", "checkpoint"))
+    start = lambda: two_step_stream(feed_stream(spark, folder), root, checkpoint, 1.0, source="a")
+    spark.createDataFrame(rows[::2], FEED_SCHEMA).write.mode("append").parquet(folder)
+    start().awaitTermination()
+    spark.createDataFrame(rows[1::2], FEED_SCHEMA).write.mode("append").parquet(folder)
+    add = BatchTable.add
+
+    def stop_after_records(table, batch, batch_id):
+        stored = add(table, batch, batch_id)
+        if table.root.endswith("records"):
+            raise RuntimeError("stopped")
+        return stored
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "add", stop_after_records)
+        with pytest.raises(Exception, match="stopped"):
+            start().awaitTermination()
+    start().awaitTermination()
+    seen = {(r[1], r[3]) for r in rows if r[2] == "a" and r[1]}
+    wanted = sorted(r[0] for r in rows if r[2] == "a" and (r[1], r[3] - dt.timedelta(days=7)) in seen)
+    assert sorted(r.event_id for r in two_step_records(spark, root).collect()) == wanted
