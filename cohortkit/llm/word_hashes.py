@@ -13,9 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19
+# Hashing needs some 40 bytes for each byte it looks at, so it takes long texts, and long words, in pieces.
+PIECE = 1 << 18
 _seeds = np.random.default_rng(20)
 _BYTE = _seeds.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_EXACT = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = _seeds.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -50,18 +53,38 @@ class Words:
         """What lies from word ``begin`` to before word ``end``, with the last word included."""
         return self.data[self.start[begin] : self.end[end - 1]].tobytes().decode("utf-8", "replace")
 
-    def hashes(self, most: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word with A-Z lower-cased, or of its first ``most`` bytes."""
+    def hashes(self, most: int | None = None, exact: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``most`` bytes, with A-Z lower-cased unless ``exact``."""
+        table = _EXACT if exact else _BYTE
         length = self.end - self.start
         if most is not None:
             length = np.minimum(length, most)
+        found = np.zeros(len(length), np.uint64)
         if not len(length):
-            return np.zeros(0, np.uint64)
-        upto = np.concatenate(([0], np.cumsum(length)))
-        place = np.arange(upto[-1]) - np.repeat(upto[:-1], length)
-        at = place + np.repeat(self.start, length)
-        powers = np.multiply.accumulate(np.full(length.max(), _STEP))
-        return mixed(np.add.reduceat(_BYTE[self.data[at]] * powers[place], upto[:-1]))
+            return found
+        powers = np.multiply.accumulate(np.full(min(length.max(), PIECE), _STEP))
+        upto, begin = np.concatenate(([0], np.cumsum(length))), 0
+        while begin < len(length):
+            if length[begin] > PIECE:
+                found[begin] = self._long_sum(self.start[begin], length[begin], powers, table)
+                begin += 1
+                continue
+            end = int(np.searchsorted(upto, upto[begin] + PIECE, "right")) - 1
+            first, count = upto[begin:end] - upto[begin], length[begin:end]
+            place = np.arange(upto[end] - upto[begin]) - np.repeat(first, count)
+            at = place + np.repeat(self.start[begin:end], count)
+            found[begin:end] = np.add.reduceat(table[self.data[at]] * powers[place], first)
+            begin = end
+        return mixed(found)
+
+    def _long_sum(self, start: int, length: int, powers: np.ndarray, table: np.ndarray) -> np.uint64:
+        """The sum that ``hashes`` takes of one word, for a word longer than a piece."""
+        total, scale = np.zeros(1, np.uint64), np.ones(1, np.uint64)
+        for at in range(start, start + length, PIECE):
+            part = table[self.data[at : min(at + PIECE, start + length)]]
+            total += scale * (part * powers[: len(part)]).sum(dtype=np.uint64)
+            scale *= powers[-1]
+        return total[0]
 
 
 def blocks(column: pa.Array, size: int = BLOCK_BYTES, gaps: np.ndarray = SPACES) -> Iterator[tuple[int, int, Words]]:
