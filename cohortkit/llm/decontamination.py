@@ -57,7 +57,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without those that hold a window of a benchmark item, all columns unchanged."""
-    clean = _with_overlap(docs, benchmark, **options).filter("__overlap.n_hit = 0")
+    clean = _with_overlap(docs, benchmark, **options).filter(F.size("__checked.found") == 0)
     return clean.select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
@@ -79,15 +79,20 @@ def _with_overlap(
     maybe = starts.groupBy(F.col("row").alias("__row")).agg(F.collect_set(F.struct("start", "window", "item")).alias("__maybe"))
 
     checked = docs.withColumn("__key", row).join(maybe, F.col("__key") == F.col("__row"), "left")
-    checked = checked.withColumn("__words", words)
-    found = F.filter("__maybe", lambda m: F.slice("__words", m["start"] + 1, F.size(m["window"])) == m["window"])
-    checked = checked.withColumn("__found", F.coalesce(found, F.array().cast(maybe.schema["__maybe"].dataType)))
-    spans = F.array_distinct(F.transform("__found", lambda m: F.struct(m["start"].alias("start"), F.size(m["window"]).alias("n"))))
+    none = F.array().cast(maybe.schema["__maybe"].dataType)
+
+    def overlap(words: Column) -> Column:
+        found = F.filter("__maybe", lambda m: F.slice(words, m["start"] + 1, F.size(m["window"])) == m["window"])
+        return F.struct(F.size(words).cast("long").alias("n_words"), F.coalesce(found, none).alias("found"))
+
+    # The words are bound once, as a lambda's argument: the planner may copy an expression into every use of it.
+    checked = checked.withColumn("__checked", F.transform(F.array(words), overlap)[0])
+    spans = F.array_distinct(
+        F.transform("__checked.found", lambda m: F.struct(m["start"].alias("start"), F.size(m["window"]).alias("n")))
+    )
     hit = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["n"] - 1)))
-    items = F.array_sort(F.array_distinct(F.transform("__found", lambda m: m["item"].cast("string"))))
-    overlap = F.struct(
-        F.size("__words").cast("long").alias("n_words"),
-        F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
-        items.alias("items"),
+    items = F.array_sort(F.array_distinct(F.transform("__checked.found", lambda m: m["item"].cast("string"))))
+    result = F.struct(
+        F.col("__checked.n_words").alias("n_words"), F.size(F.array_distinct(hit)).cast("long").alias("n_hit"), items.alias("items")
     )
-    return checked.withColumn("__overlap", overlap)
+    return checked.withColumn("__overlap", result)
