@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.columns import ascii_lower, stored, without_ids
+from cohortkit.llm.columns import ascii_lower, ready, stored
 
 FAN_IN = 16
 
@@ -78,5 +78,20 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: str = "largest") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    return without_ids(docs, exact_copies(docs, key, text, keep).filter(~F.col("kept")), key)
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Rows are told apart by key and text together, so documents that share a
+    key but not a text do not share their fate. Of rows that repeat both, one stays.
+    """
+    digest = lambda column: F.unhex(F.sha2(ascii_lower(F.coalesce(column, F.lit(""))), 256))
+    judged = exact_copies(docs, key, text, keep).filter("group_size > 1")
+    groups = judged.groupBy(F.col(key).alias("__id"), F.unhex("text_sha256").alias("__digest"))
+    groups = stored(groups.agg(F.first("kept").alias("__kept"), F.count("*").alias("__rows")), "copy-groups")
+    same = F.col("__id").eqNullSafe(F.col(key)) & (F.col("__digest") == digest(F.col(text)))
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    gone, again = groups.filter("not __kept or __rows > 1"), groups.filter("__kept and __rows > 1")
+    rest = docs.join(ready(gone), same, "left_anti").select(*columns)
+    if again.isEmpty():
+        return rest
+    repeated = docs.join(ready(again), same).dropDuplicates(["__id", "__digest"])
+    return rest.unionByName(repeated.select(*columns))

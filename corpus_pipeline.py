@@ -9,6 +9,7 @@ between, so each starts from stored rows and a failed one can be repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import stored, without_ids
 from cohortkit.llm.decontamination import drop_contaminated
@@ -29,8 +30,9 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each component of near copies."""
-    return without_ids(docs, near_copies(docs).filter("doc_id != component_id"))
+    """The first document of each component of near copies. An identifier goes if none of its rows is a first one."""
+    firsts = near_copies(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+    return without_ids(docs, firsts.filter("not first"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
