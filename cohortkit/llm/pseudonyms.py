@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 VALUE = re.compile(
-    r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    # A name starts where no name goes on before it, so that a long run of letters is looked at once.
+    r"(?<![A-Za-z0-9._%+-])(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![0-9.-])(?:"
     r"(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"|(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})"
