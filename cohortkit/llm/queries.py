@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cohortkit.llm import (
     decontamination,
     exact_dedup,
+    merkle,
     mixing,
     ngram_join,
+    periodic_runs,
+    pieces,
     pseudonyms,
     quality,
     secret_scan,
@@ -100,3 +103,36 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
     )
+
+
+def subword_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's number of subword pieces, digests of their identifiers and of the text they decode to, and the bytes they cover."""
+    coder = pieces.PieceModel(model or pieces.default_model())
+    encoded = pieces.encode_texts(table(spark, data_dir, "documents"), coder)
+    encoded = encoded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), joined_sha256(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+        F.coalesce(F.array_max("ends"), F.lit(0)).alias("bytes_covered"),
+    )
+    return pieces.decode_pieces(encoded, coder).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "bytes_covered"
+    )
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n")))
+    best = found.withColumn("best", F.array_max(longest))
+    length, period = F.col("best.length").cast("long"), -F.col("best.period").cast("long")
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start").cast("long")).alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(F.lit(1000) * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_checks(docs: DataFrame) -> DataFrame:
+    """A new manifest of the documents, and whether each one's text as ``delivered`` still leads to its root."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    return merkle.check_delivery(docs, fresh_path(docs.sparkSession, "manifest"), columns, {"text": "delivered"})

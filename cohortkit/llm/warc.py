@@ -216,14 +216,15 @@ def archive_pages(pages: DataFrame, path: str, least: int = 0, key: str = "page_
     """
     spark = pages.sparkSession
     spark.dataSource.register(WarcSource)
-    payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
+    pages = pages.select(F.col(key).alias("page"), F.col(url).alias("uri"), F.col(html).alias("html"))
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    content = pages.select(F.col(key).alias("id"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes"))
+    content = pages.select(F.col("page").alias("id"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes"))
     content = content.filter(F.col("bytes") >= least)
     firsts = content.groupBy("digest", "bytes").agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     revisits = content.join(firsts, ["digest", "bytes"]).filter("id < first").select(F.col("id").alias("again"), "first").distinct()
-    rows = pages.join(ready(revisits), F.col(key) == F.col("again"), "left").select(
-        name(key).alias("record_id"), F.lit(None).cast("string").alias("record_type"), F.col(url).alias("target_uri"),
+    rows = pages.join(ready(revisits), F.col("page") == F.col("again"), "left").select(
+        name("page").alias("record_id"), F.lit(None).cast("string").alias("record_type"), F.col("uri").alias("target_uri"),
         name("first").alias("refers_to"), F.lit(None).cast("string").alias("payload_digest"),
         F.lit(None).cast("long").alias("payload_bytes"), payload.alias("payload"),
     )
