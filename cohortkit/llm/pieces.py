@@ -2,32 +2,31 @@
 
 Normalisation replaces, at each place, the longest prefix that the model's
 compiled character map knows, and records where every byte it writes comes
-from. Pieces are then found by byte-pair merges within words, which no piece
-crosses, and each piece is projected through that record to the bytes of the
-original text that it stands for.
+from. The normalised text is merged into pieces, and each piece is projected
+through that record to the bytes of the original text that it stands for.
 """
 
 from __future__ import annotations
 
 import codecs
 import hashlib
-import heapq
 import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
+from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
-# Distinct words whose pieces a task remembers, and the longest that it does.
-REMEMBERED, LONGEST = 200_000, 64
+# Merging needs over 100 bytes for each character, so long texts are merged in stretches of about this many.
+STRETCH = 1 << 13
 # Rows are encoded in runs of about this many characters, so that no batch of pieces grows large.
 RUN = 1 << 19
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -65,19 +64,15 @@ class CharacterMap:
 
 
 class PieceCoder:
-    """A model's normaliser, encoder and decoder. Byte-pair models without user-defined or unused pieces."""
+    """A model's normaliser, encoder and decoder. Byte-pair models with byte pieces, but no user-defined or unused ones."""
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
         spec, kinds = proto.normalizer_spec, {piece.type for piece in proto.pieces}
-        if proto.trainer_spec.model_type != 2 or proto.trainer_spec.treat_whitespace_as_suffix or kinds - {NORMAL, UNKNOWN, CONTROL, BYTE}:
+        if proto.trainer_spec.model_type != 2 or proto.trainer_spec.treat_whitespace_as_suffix or kinds != {NORMAL, UNKNOWN, CONTROL, BYTE}:
             raise ValueError("only byte-pair models of normal, control and byte pieces with leading spaces are supported")
         self.map = CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
         self.prefix, self.squeeze = spec.add_dummy_prefix, spec.remove_extra_whitespaces
-        self.ids = {piece.piece: i for i, piece in enumerate(proto.pieces) if piece.type == NORMAL}
-        self.scores = [piece.score for piece in proto.pieces]
-        self.bytes = {int(piece.piece[1:-1], 16): i for i, piece in enumerate(proto.pieces) if piece.type == BYTE}
-        self.unknown = next(i for i, piece in enumerate(proto.pieces) if piece.type == UNKNOWN)
         plain = {
             NORMAL: lambda piece: piece.piece.replace(SPACE, " ").encode(),
             UNKNOWN: lambda piece: proto.trainer_spec.unk_surface.encode(),
@@ -85,13 +80,16 @@ class PieceCoder:
             BYTE: lambda piece: bytes([int(piece.piece[1:-1], 16)]),
         }
         self.surfaces = [plain[piece.type](piece) for piece in proto.pieces]
-        self.spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
+        normal = {i: piece.piece for i, piece in enumerate(proto.pieces) if piece.type == NORMAL}
+        self.spaced = {i for i, piece in normal.items() if piece.startswith(SPACE)}
         self.silent = {i for i, piece in enumerate(proto.pieces) if piece.type == CONTROL}
-        # Bytes of normalised text that a piece covers. An unknown piece covers what its own character takes.
+        # Bytes of normalised text that a piece covers.
         self.sizes = np.array([1 if piece.type == BYTE else len(piece.piece.encode()) for piece in proto.pieces])
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.words = re.compile(r"(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        crossing = any(SPACE in piece.lstrip(SPACE) for piece in normal.values())
+        self.cut = None if crossing else re.compile(f"(?<=[^{SPACE}]){SPACE}")
+        # The library merges the pieces of text that is already normalised.
+        spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
+        self.merger = SentencePieceProcessor(model_proto=proto.SerializeToString())
 
     def normalised(self, text: str) -> tuple[str, np.ndarray]:
         """``text`` as the encoder sees it, with the original byte offset of each of its bytes and of its end."""
@@ -130,67 +128,24 @@ class PieceCoder:
             written, origin = written[:-3], origin[:-3]
         return written.decode(), origin
 
-    def merged(self, word: str) -> tuple[int, ...]:
-        """The pieces of one word: the best-scored pair of neighbours is merged first, of equals the leftmost."""
-        parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        ids, scores, queue = self.ids, self.scores, []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts) and (found := ids.get(parts[left] + parts[right])) is not None:
-                heapq.heappush(queue, (-scores[found], left, right, parts[left] + parts[right]))
-
-        for i in range(len(word) - 1):
-            offer(i, i + 1)
-        while queue:
-            _, left, right, both = heapq.heappop(queue)
-            if after[left] != right or not parts[left] or not parts[right] or parts[left] + parts[right] != both:
-                continue
-            parts[left], parts[right] = both, ""
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        found = []
-        for part in filter(None, parts):
-            if part in ids:
-                found.append(ids[part])
-            elif self.bytes:
-                found.extend(self.bytes[byte] for byte in part.encode())
-            else:
-                found.append(self.unknown)
-        return tuple(found)
-
-    def pieces(self, word: str) -> tuple[int, ...]:
-        """``merged`` with a memory for short words."""
-        found = self.known.get(word)
-        if found is None:
-            found = self.merged(word)
-            if len(word) <= LONGEST:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[word] = found
-        return found
+    def _stretches(self, written: str) -> Iterator[str]:
+        """``written`` in stretches of about ``STRETCH`` characters that end where no piece goes on."""
+        begin = 0
+        while begin < len(written):
+            cut = self.cut.search(written, begin + STRETCH) if self.cut else None
+            end = cut.start() if cut else len(written)
+            yield written[begin:end]
+            begin = end
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Identifiers of the pieces of ``text``, and where in its UTF-8 bytes each begins and ends."""
         written, origin = self.normalised(text)
-        found = np.fromiter(chain.from_iterable(map(self.pieces, self.words.findall(written))), np.int32)
+        found = [np.array(self.merger.encode(part), np.int32) for part in self._stretches(written)]
+        found = np.concatenate(found or [np.zeros(0, np.int32)])
         sizes = self.sizes[found]
-        if not self.bytes and (found == self.unknown).any():
-            sizes = self._sizes_with_unknown(written, found)
         ends = np.cumsum(sizes)
         return found, origin[ends - sizes].astype(np.int32), origin[ends].astype(np.int32)
 
-    def _sizes_with_unknown(self, written: str, found: np.ndarray) -> np.ndarray:
-        sizes, at = self.sizes[found], 0
-        data = written.encode()
-        for i, piece in enumerate(found):
-            if piece == self.unknown:
-                sizes[i] = 1 + (data[at] >= 0xC0) + (data[at] >= 0xE0) + (data[at] >= 0xF0)
-            at += sizes[i]
-        return sizes
-
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""
         parts = list(map(self.surfaces.__getitem__, ids))
