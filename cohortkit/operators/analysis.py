@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import check_window, day_text, week_end
 from cohortkit.functions.hashing import check_fraction, is_drawn
-from cohortkit.functions.ids import canonical_id, normalized_label
+from cohortkit.functions.ids import ZEROED_ID, canonical_id, normalized_label
 from cohortkit.operators.extraction import cohort_records
-from cohortkit.operators.filters import scoped
+from cohortkit.operators.filters import in_window, scoped
 from cohortkit.operators.joins import BROADCAST_MAX_IDS, broadcast_if_small, follow_ids
 from cohortkit.operators.raking import RAKE_SCHEMA, rake_cells
 
@@ -306,3 +306,27 @@ def calibrated_weights(
     return cohort.join(cell_weights, ["src", "dt", "platform", "country"]).select(
         key, "src", "dt", "platform", "country", "weight", "converged", "margin_error"
     )
+
+
+def audience_overlap(
+    events: DataFrame, start: str | _dt.date, end: str | _dt.date, item: str = "app_bundle", key: str = "did"
+) -> DataFrame:
+    """For every two items (apps) with a common device in the window: both audiences, the common part and its Jaccard share.
+
+    The all-zero ID stands for many devices and is left out. Each device lists
+    its pairs once, and they are counted where they arise, so only one row per
+    pair leaves a task.
+    """
+    rows = in_window(events, start, end).where(F.col(key).isNotNull() & F.col(item).isNotNull())
+    used = rows.where(F.trim(F.col(key)) != ZEROED_ID).select(key, item).distinct()
+    lists = used.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("items"))
+    firsts = lists.select("items", F.posexplode("items").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    common = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    sizes = used.groupBy(item).agg(F.count(F.lit(1)).alias("devices"))
+    for end_ in ("a", "b"):
+        common = common.join(sizes.select(F.col(item).alias(end_), F.col("devices").alias(f"devices_{end_}")), end_)
+    union = F.col("devices_a") + F.col("devices_b") - F.col("common")
+    return common.select(
+        F.col("a").alias("app_a"), F.col("b").alias("app_b"), "devices_a", "devices_b", "common", (F.col("common") / union).alias("jaccard")
+    )

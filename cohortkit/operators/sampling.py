@@ -250,3 +250,48 @@ def balanced_cohort(
         key, F.lit(source).alias(source_col), F.lit(last).alias(day_col), group_col,
         (F.col("size") / F.least("size", F.lit(per_group))).alias("weight"),
     )
+
+
+def volume_weighted_cohort(
+    events: DataFrame,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    fraction: float,
+    *,
+    source: str,
+    seed: int = 42,
+    salt: str | None = None,
+    key: str = "did",
+    source_col: str = "src",
+    day_col: str = "dt",
+) -> DataFrame:
+    """A cohort in which busy keys are likelier, with the weights that undo it.
+
+    A key with r rows is drawn with the chance min(1, r / t), t being the
+    volume at which the chances add up to ``fraction`` of the keys; ``weight`` is
+    1 / chance. Summed with these weights, a cohort's rows come much closer to
+    the population's than those of an even draw, since no key's share is large.
+
+    t follows from how many keys have each number of rows. These numbers add up
+    to the rows, so at most about the square root of twice as many are distinct: the
+    running sum over them is short.
+    """
+    fraction, (first, last) = check_fraction(fraction), check_window(start, end)
+    rows = scoped(events, first, last, source, day_col, source_col).where(F.col(key).isNotNull())
+    volumes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("records"))
+    sizes = volumes.groupBy("records").agg(F.count(F.lit(1)).alias("keys"))
+    busier = Window.orderBy(F.desc("records")).rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    above = F.coalesce(F.sum("keys").over(busier), F.lit(0))
+    rest = F.sum(F.col("keys") * F.col("records")).over(everywhere) - F.coalesce(F.sum(F.col("keys") * F.col("records")).over(busier), F.lit(0))
+    room = F.lit(fraction) * F.sum("keys").over(everywhere) - above
+    # If the keys from this volume down share the room left by the busier ones, which are all drawn, t must exceed the volume.
+    steps = sizes.select("records", F.when(room > 0, rest / room).alias("t")).where(F.col("t") >= F.col("records"))
+    threshold = steps.agg(F.max_by("t", "records").alias("t"))
+    # There is no t for a fraction of 0.
+    chance = F.when(F.col("t").isNull(), 0.0).otherwise(F.least(F.lit(1.0), F.col("records") / F.col("t")))
+    drawn = volumes.join(F.broadcast(threshold)).withColumn("chance", chance)
+    drawn = drawn.where(draw_point(F.col(key), seed, salt) < F.col("chance") * F.lit(float(HASH_SPACE)))
+    return drawn.select(
+        key, F.lit(source).alias(source_col), F.lit(last).alias(day_col), "records", "chance", (1 / F.col("chance")).alias("weight")
+    )

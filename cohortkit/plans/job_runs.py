@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.dates import as_day, days_between
+from cohortkit.operators import sampling
 from cohortkit.operators.extraction import event_day_records
 from cohortkit.operators.joins import join_by_key
 from cohortkit.operators.sampling import sample_ids
@@ -24,7 +25,7 @@ from cohortkit.plans.requests import run_request_batch
 from cohortkit.schema import FEED_COLUMNS, FEED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from cohortkit.session import fresh_path
 from cohortkit.sources.partitioned import read_events, read_manifest, read_snapshot, read_snapshot_table
-from cohortkit.sources.sinks import append_to_table, escape_partition_value, replace_partitions, write_partitioned
+from cohortkit.sources.sinks import append_to_table, escape_partition_value, replace_partition, replace_partitions, write_partitioned
 from cohortkit.sources.tables import FeedTables
 
 
@@ -221,3 +222,13 @@ def event_day_cohort_extract(spark: SparkSession, data_dir: str, source: str = "
     scope = (F.col("src") == F.lit(source)) & F.col("event_day").between(F.lit(as_day(start)), F.lit(as_day(end)))
     replace_partitions(records, root, scope, partition_by=("src", "event_day"))
     return spark.read.schema(records.schema).parquet(root).select(*records.columns)
+
+
+def volume_weighted_cohort(spark: SparkSession, data_dir: str, source: str = "bidgrid", start: str = "2022-12-11",
+                           end: str = "2022-12-17", fraction: float = 0.05, seed: int = 42) -> DataFrame:
+    """A feed-week's cohort that favours busy devices, stored with its weights."""
+    events = FeedTables(spark, data_dir).feed_events()
+    cohort = sampling.volume_weighted_cohort(events, start, end, fraction, source=source, seed=seed, salt=f"{source}:{end}")
+    root = fresh_path(spark, "weighted-snapshots")
+    replace_partition(cohort, root, {"src": source, "dt": as_day(end)})
+    return spark.read.schema(cohort.schema).parquet(root).select(*cohort.columns)

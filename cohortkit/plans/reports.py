@@ -158,3 +158,8 @@ def cohort_placeholder_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables = FeedTables(spark, data_dir)
     return analysis.placeholder_share(tables.feed_events(), tables.cohort_snapshots(), ZEROED_ID)
+
+
+def app_audience_overlap(spark: SparkSession, data_dir: str, start: str = "2022-12-18", end: str = "2022-12-24") -> DataFrame:
+    """For every two apps, how many devices used both within a week."""
+    return analysis.audience_overlap(FeedTables(spark, data_dir).feed_events(), start, end)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from cohortkit.operators.sampling import balanced_cohort
+from cohortkit.operators.sampling import balanced_cohort, volume_weighted_cohort
 from cohortkit.plans import cli
 from cohortkit.plans.related import Link, store_related_subset
 
@@ -63,3 +63,18 @@ def test_command_line_samples_any_column_of_any_log(spark, scratch):
     stored = spark.read.schema(columns).parquet(f"{scratch}/records")
     assert sorted(tuple(r) for r in stored.select("user_id", "kind", "at", "at_day").collect()) == wanted
     assert daily["rows"] == len(wanted)
+
+
+@pytest.mark.parametrize("fraction, drawn", [(0.0, 0), (1.0, 40), (0.25, None)])
+def test_busy_keys_are_likelier_and_weights_undo_it(spark, fraction, drawn):
+    day = dt.date(2023, 1, 7)
+    rows = [(f"d{i}", "a", day) for i in range(40) for _ in range(1 + 200 * (i < 3) + i % 4)]
+    events = spark.createDataFrame(rows, "did string, src string, dt date")
+    cohort = volume_weighted_cohort(events, day, day, fraction, source="a").collect()
+    if drawn is not None:
+        assert len(cohort) == drawn
+        return
+    assert {"d0", "d1", "d2"} <= {r.did for r in cohort if r.chance == 1.0}
+    volumes = [rows.count((f"d{i}", "a", day)) for i in range(40)]
+    t = next(r.records / r.chance for r in cohort if r.chance < 1)
+    assert sum(min(1, v / t) for v in volumes) == pytest.approx(10)
