@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +88,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.judge_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
 
 
-def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: bytes = b"change me in production") -> DataFrame:
-    """Each document's text with personal values replaced by pseudonyms."""
-    return pseudonyms.pseudonymise_texts(table(spark, data_dir, "documents"), secret)
+def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Each document's text with personal values replaced by pseudonyms.
+
+    Without a ``secret`` a random one serves for this run only: values stay
+    linked across its documents, but nobody can undo the pseudonyms.
+    """
+    return pseudonyms.pseudonymise_texts(table(spark, data_dir, "documents"), secret or os.urandom(32))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
