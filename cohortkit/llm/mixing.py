@@ -1,16 +1,19 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a share of all words by weight. A document's expected number
-of copies is its source's target over its source's size; the whole part is
+Each source gets a share of all words by weight. Within a source, a document's
+expected number of copies rises with a weight of its own, by default with the
+logarithm of its length, up to a limit. The whole part of that number is
 certain, and the rest is its inclusion probability p in one fixed-size sample
 for each source. Documents are ranked by random odds over inclusion odds,
 ``(u / (1 - u)) / (p / (1 - p))``, and the lowest ranks are taken until the
 words still missing are reached.
 
-The cut in that ranking is found without sorting a source: words are summed in
-about ``sqrt(n)`` bins of the rank for each source, and only the documents of
-the bin that holds the cut are put in order. The last step is a comparison of
-each document with its source's cut, so texts are never shuffled.
+Document weights are rounded to eighths of a power of two, so a source's words
+fit in a small table by weight. From it follows the level at which copies times
+words add up to the target. The cut in the ranking is found without sorting a
+source: words are summed in about ``sqrt(n)`` bins of the rank for each source,
+and only the documents of the bin that holds the cut are put in order. The last
+step compares each document with its source's cut, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -58,9 +61,39 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     )
 
 
-def _copies(rate: Column) -> tuple[Column, Column]:
-    """Certain copies and the inclusion probability of one more."""
-    whole = F.floor(rate + F.lit(1e-12))
+def document_weight(weight: Column) -> Column:
+    """``weight`` rounded to eighths of a power of two, between 2^-10 and 2^10; null counts as 1."""
+    power = F.log2(F.greatest(F.coalesce(weight.cast("double"), F.lit(1.0)), F.lit(2.0**-10)))
+    return F.pow(F.lit(2.0), F.round(F.least(power, F.lit(10.0)) * 8) / 8)
+
+
+def source_levels(classes: DataFrame, most: int = MAX_COPIES) -> DataFrame:
+    """(``source``, ``level``, ``missing``): a document of weight w is expected ``min(most, level * w)`` times.
+
+    ``classes`` has the ``words`` of each ``source`` and ``weight``, with the
+    source's ``target`` and ``source_size``. ``missing`` is what certain copies
+    leave of the target. The heaviest documents reach the limit first, so the
+    weights are taken in falling order.
+    """
+    by_weight = Window.partitionBy("source").orderBy(F.desc("weight"))
+    heavier = by_weight.rowsBetween(Window.unboundedPreceding, -1)
+    onward = by_weight.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    left = F.col("target") - most * F.coalesce(F.sum("words").over(heavier), F.lit(0))
+    level = F.try_divide(left, F.sum(F.col("words") * F.col("weight")).over(onward))
+    # The first weight that the level does not take to the limit sets it; the values after that only fall.
+    open_level = F.when(level * F.col("weight") <= most + 1e-9, level)
+    whole_source = Window.partitionBy("source")
+    level = F.coalesce(F.max("open").over(whole_source), most / F.min("weight").over(whole_source))
+    levelled = classes.withColumn("open", open_level).withColumn("level", F.when(F.col("source_size") > 0, level).otherwise(F.lit(0.0)))
+    certain = F.sum(F.col("words") * _copies(F.col("level"), F.col("weight"), most)[0])
+    found = levelled.groupBy("source", "level", "target").agg(certain.alias("certain"))
+    return found.select("source", "level", (F.col("target") - F.col("certain")).alias("missing"))
+
+
+def _copies(level: Column, weight: Column, most: int) -> tuple[Column, Column]:
+    """Certain copies of a document and the inclusion probability of one more."""
+    rate = F.least(level * weight, F.lit(float(most)))
+    whole = F.floor(rate + F.lit(1e-9))
     return whole, F.greatest(rate - whole, F.lit(0.0))
 
 
@@ -92,23 +125,22 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
 
 
 def plan_mix(slim: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
-    """One row per source: ``source_size``, ``target``, certain copies ``whole``, ``chance`` of one more, and ``cut``.
+    """One row per source: ``source_size``, ``target``, the ``level`` of expected copies, and ``cut``.
 
-    ``slim`` has ``source``, ``size`` and a uniform ``draw`` for each document.
+    ``slim`` has ``source``, ``size``, ``weight`` (see :func:`document_weight`)
+    and a uniform ``draw`` for each document.
     """
-    sums = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    whole, chance = _copies(rate)
-    sources = (
-        source_targets(sums, weights, most)
-        .withColumns({"whole": whole, "chance": chance, "bins": F.ceil(F.sqrt("n"))})
-        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
-    sources = stored(sources, "mix-sources")
+    classes = slim.groupBy("source", "weight").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+    classes = stored(classes, "mix-weights")
+    sums = classes.groupBy("source").agg(F.sum("words").alias("source_size"), F.sum("n").alias("n"))
+    targets = stored(source_targets(sums, weights, most), "mix-targets")
+    levels = source_levels(_by_source(classes.drop("n"), targets), most)
+    sources = stored(_by_source(targets.withColumn("bins", F.ceil(F.sqrt("n"))), levels), "mix-sources")
 
     ranked = (
-        _by_source(slim, sources.filter("chance > 0"))
-        .filter("size > 0")
+        _by_source(slim, sources)
+        .withColumn("chance", _copies(F.col("level"), F.col("weight"), most)[1])
+        .filter("size > 0 and chance > 0")
         .withColumn("rank", _rank(F.col("draw"), F.col("chance")))
         .withColumn("at", F.floor(F.col("rank") * F.col("bins")))
         .select("source", "size", "rank", "at", "missing")
@@ -125,7 +157,7 @@ def plan_mix(slim: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MA
     # Where no document of the edge bin fits, the cut is the bin's lower end.
     lower_end = F.col("edge") / F.col("bins") - 1e-15
     plan = _by_source(_by_source(sources, edge, "left"), cuts, "left")
-    plan = plan.select("source", "source_size", "target", "whole", "chance", F.coalesce("cut", lower_end, F.lit(-1.0)).alias("cut"))
+    plan = plan.select("source", "source_size", "target", "level", F.coalesce("cut", lower_end, F.lit(-1.0)).alias("cut"))
     return stored(plan, "mix-plan")
 
 
@@ -137,22 +169,29 @@ def _with_copies(
     text: str = "text",
     source: str = "source",
     seed: int = 7,
+    weight: str | None = None,
 ) -> DataFrame:
     """``docs`` with the struct ``__mix``.
 
+    ``weight`` names a column of document weights, such as a quality score.
+    Without one, longer documents come first, by the logarithm of their words.
+
     The draw is a hash of key and text, so reruns agree and repeated rows share
     their fate. Texts are read twice and never shuffled: the plan has one row
     per source, which Spark broadcasts while it is small.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    size = F.regexp_count(body, F.lit(WORD)).cast("long")
+    words = F.regexp_count(body, F.lit(WORD)).cast("long")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), body), 11) + 0.5) / float(1 << 53)
-    slim = stored(docs.select(F.col(source).alias("source"), size.alias("size"), draw.alias("draw")), "mix-sizes")
+    worth = document_weight(F.col(weight) if weight else F.log2(F.col("__size") + 2))
+    sized = docs.withColumns({"__size": words, "__draw": draw}).withColumn("__weight", worth)
+    slim = sized.select(F.col(source).alias("source"), *[F.col(f"__{name}").alias(name) for name in ("size", "draw", "weight")])
+    slim = stored(slim, "mix-sizes")
     plan = plan_mix(slim, weights, most).select(F.struct("*").alias("__plan"))
-    mixed = docs.withColumns({"__size": size, "__draw": draw})
-    mixed = mixed.join(plan, F.col(source).eqNullSafe(F.col("__plan.source")), "left")
-    extra = (F.col("__plan.chance") > 0) & (_rank(F.col("__draw"), F.col("__plan.chance")) <= F.col("__plan.cut"))
-    copies = F.col("__plan.whole").cast("long") + extra.cast("long")
+    mixed = sized.join(plan, F.col(source).eqNullSafe(F.col("__plan.source")), "left")
+    whole, chance = _copies(F.col("__plan.level"), F.col("__weight"), most)
+    extra = (chance > 0) & (_rank(F.col("__draw"), chance) <= F.col("__plan.cut"))
+    copies = whole.cast("long") + extra.cast("long")
     fields = {
         "size": F.col("__size"),
         "source_size": F.col("__plan.source_size"),
