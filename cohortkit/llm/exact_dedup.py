@@ -1,12 +1,14 @@
 """Exact duplicates by a tree merge of sorted digest runs.
 
-Each input partition reduces its documents to a run of text digests sorted by
-digest. Runs are then merged ``fan_in`` at a time, level by level, until one
-run is left. Every level keeps one entry for each digest of a run: the
-identifier that stays and the number of rows behind it. A text that fills a
-third of the corpus is therefore one entry for each partition after the first
-level, and never a large group in one task. The outcome walks back down the
-same tree: root to partition runs, partition runs to rows.
+Each input partition reduces its documents to a run: one entry for each text
+digest, in the order of the digests. Runs are then merged ``fan_in`` at a time,
+level by level, until one run is left. For a merge, partner runs exchange their
+entries by ranges of hashed digests, so that many tasks share the merge of two
+large runs; each task puts its entries in order and passes over them once, keeping
+for each digest the identifier that stays and the number of rows behind it. A text
+that fills a third of the corpus is one entry for each partition from the start,
+and never a large group in one task. The outcome walks back down the same tree:
+root to partition runs, partition runs to rows.
 """
 
 from __future__ import annotations
@@ -40,12 +42,19 @@ def merge_runs(runs: DataFrame, keep: str = "largest", fan_in: int = FAN_IN) ->
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     best = {"largest": F.max, "smallest": F.min}[keep]
+    # A null identifier gives way to any other, at either end of the order.
+    known = F.col("id").isNotNull() if keep == "largest" else F.col("id").isNull()
+    entry = F.struct(known.alias("rank"), "id")
     leaves = runs.groupBy("run", "digest", "bytes").agg(best("id").alias("id"), F.count("*").alias("n"))
+    leaves = stored(leaves.sortWithinPartitions("run", "digest"), "partition-runs")
     level, left = leaves, (runs.agg(F.max("run")).first()[0] or 0) + 1
     while left > 1:
         left = -(-left // fan_in)
-        merged = F.floor(F.col("run") / fan_in).cast("int").alias("run")
-        level = level.groupBy(merged, "digest", "bytes").agg(best("id").alias("id"), F.sum("n").alias("n"))
+        partners = level.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")).repartition("run", "digest", "bytes")
+        in_order = partners.sortWithinPartitions("run", "digest", "bytes")
+        # The least or greatest of structs is found by a pass over sorted rows, not in a hash table.
+        merged = in_order.groupBy("run", "digest", "bytes").agg(best(entry).alias("entry"), F.sum("n").alias("n"))
+        level = merged.select("run", "digest", "bytes", "entry.id", "n")
     return leaves, level.drop("run")
 
 
