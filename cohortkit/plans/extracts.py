@@ -6,10 +6,15 @@ feed records (all feed columns, input copies kept).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.extraction import cohort_records, records_for_ids
+from cohortkit.operators.filters import scoped
+from cohortkit.operators.joins import follow_ids
+from cohortkit.operators.matching import last_before
 from cohortkit.schema import FEED_COLUMNS
 from cohortkit.sources.partitioned import read_snapshot
 from cohortkit.sources.tables import FeedTables
@@ -64,3 +69,18 @@ def cohort_window_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records the one-feed two-window sample returns."""
     return cohort_window(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
+
+
+def panel_last_bid_join(spark: SparkSession, data_dir: str, source: str = "panelkit", snapshot_date: str = "2022-12-17",
+                        start: str = "2022-12-18", end: str = "2022-12-24", kind: str = "bidstream",
+                        hours: int = 24) -> DataFrame:
+    """A stored panel's records, each with the same device's last bid request within the day before."""
+    tables = FeedTables(spark, data_dir)
+    events = tables.feed_events()
+    ids = _stored(spark, tables, source, snapshot_date)
+    records = follow_ids(scoped(events, start, end, source=source), ids).select("event_id", "did", "ts")
+    feeds = tables.feed_registry().where(F.col("feed_kind") == F.lit(kind)).select("src")
+    bids = follow_ids(follow_ids(events, feeds, "src"), ids)
+    linked = last_before(records, bids, ["event_id", "src", "bid_price"], timedelta(hours=hours))
+    return linked.select("event_id", "did", "ts", F.col("last.event_id").alias("bid_event_id"), F.col("last.src").alias("bid_src"),
+                         F.col("last.ts").alias("bid_ts"), "last.bid_price")

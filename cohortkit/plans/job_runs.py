@@ -7,6 +7,7 @@ stored result read back, so what it returns is what the job wrote.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,13 @@ from cohortkit.functions.dates import as_day, days_between
 from cohortkit.operators import sampling
 from cohortkit.operators.extraction import event_day_records
 from cohortkit.operators.joins import join_by_key
+from cohortkit.operators.matching import matched_controls
+from cohortkit.operators.release import anonymised
+from cohortkit.operators.returns import ranking_error, return_rates, return_scores, week_activity
 from cohortkit.operators.sampling import sample_ids
 from cohortkit.plans.history import rebuild_history
 from cohortkit.plans.jobs import CohortJobs, backfill, one_shot_cohort, weekly_ids_all_feeds
+from cohortkit.plans.panels import WEEK, panel_schema, replenish_panel, start_panel
 from cohortkit.plans.related import Link, store_related_subset
 from cohortkit.plans.requests import run_request_batch
 from cohortkit.schema import FEED_COLUMNS, FEED_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -232,3 +237,64 @@ def volume_weighted_cohort(spark: SparkSession, data_dir: str, source: str = "bi
     root = fresh_path(spark, "weighted-snapshots")
     replace_partition(cohort, root, {"src": source, "dt": as_day(end)})
     return spark.read.schema(cohort.schema).parquet(root).select(*cohort.columns)
+
+
+def matched_control_cohort(spark: SparkSession, data_dir: str, source: str = "bidgrid", reached_source: str = "adlayer",
+                           start: str = "2022-12-11", end: str = "2022-12-17", reached_start: str = "2022-12-18",
+                           reached_end: str = "2022-12-24", seed: int = 42) -> DataFrame:
+    """Devices that a feed reached, each with a similar one it did not reach; the controls are stored as a cohort.
+
+    How many reached devices have no control is printed.
+    """
+    events = FeedTables(spark, data_dir).feed_events()
+    found = matched_controls(events, (start, end), (reached_start, reached_end), source=source,
+                             reached_source=reached_source, seed=seed).checkpoint(eager=True)
+    pairs = found.where(F.col("control_did").isNotNull())
+    stored = replace_partition(pairs.select(F.col("control_did").alias("did")), fresh_path(spark, "control-snapshots"),
+                               {"src": source, "dt": as_day(end)})
+    print(f"{stored} controls stored; {found.count() - stored} reached devices have none")
+    return pairs
+
+
+def replenished_panel(spark: SparkSession, data_dir: str, source: str = "panelkit", first_saturday: str = "2022-12-10",
+                      last_saturday: str = "2023-01-14", fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """A device panel of constant size, carried from week to week: silent devices leave and fresh ones join."""
+    events = FeedTables(spark, data_dir).feed_events()
+    root = fresh_path(spark, "panel-snapshots")
+    size = start_panel(events, root, source, first_saturday, fraction, seed=seed)
+    saturday = as_day(first_saturday) + WEEK
+    while saturday <= as_day(last_saturday):
+        replenish_panel(events, root, source, saturday, size, seed=seed)
+        saturday += WEEK
+    schema = panel_schema(events)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+
+
+def anonymised_sample_release(spark: SparkSession, data_dir: str, least: int = 10, secret: str | None = None) -> DataFrame:
+    """The stored sample for outside users: pseudonyms for devices, and no combination that few devices share.
+
+    Without a ``secret`` a random one serves for this run only. How many rows
+    were withheld is printed.
+    """
+    store = FeedTables(spark, data_dir).sample_store().where(F.col("did").isNotNull())
+    released = anonymised(store, secret or secrets.token_hex(32), least=least)
+    root = fresh_path(spark, "release")
+    written = write_partitioned(released, root)
+    print(f"{written} rows released, {store.count() - written} withheld")
+    return spark.read.schema(released.schema).parquet(root).select(*released.columns)
+
+
+def return_scores_from_sample(spark: SparkSession, data_dir: str, source: str = "bidgrid", learn_week: str = "2022-12-17",
+                              score_week: str = "2022-12-31", fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """The chance that each device of a feed-week comes back the week after, learnt from a sampled earlier cohort.
+
+    Weeks are named by their Saturdays. Both error measures of the scored week
+    are printed as far as the feed holds the week after it.
+    """
+    events = FeedTables(spark, data_dir).feed_events()
+    sample = week_activity(events, source, learn_week, fraction=fraction, seed=seed)
+    rates = return_rates(sample, week_activity(events, source, as_day(learn_week) + WEEK))
+    scores = return_scores(week_activity(events, source, score_week), rates).checkpoint(eager=True)
+    error = ranking_error(scores, week_activity(events, source, as_day(score_week) + WEEK))
+    print(f"pairs in the right order: {error['ordered']}; mean probability less share returned: {error['bias']}")
+    return scores

@@ -16,7 +16,11 @@ RUNS["records_for_ids"] = extracts.records_for_stored_ids
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 # Columns a run fixes; where rows tie on these, any one of them may be returned.
-FIXED_COLUMNS = {"dedup_redeliveries": ["event_id", "received_at", "dt", "src"]}
+FIXED_COLUMNS = {
+    "dedup_redeliveries": ["event_id", "received_at", "dt", "src"],
+    # Pseudonyms depend on the run's secret.
+    "anonymised_sample_release": ["src", "dt", "os", "country", "app_bundle"],
+}
 
 
 def test_every_sql_has_a_run():
