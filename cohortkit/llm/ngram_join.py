@@ -13,9 +13,10 @@ first offers its documents to centres: of the documents of about their size,
 and of those a size smaller, the one with the fewest shingles of its own. That
 is the copy nearest to what the group has in common, so the verified links
 contract the group into one component. The second pass compares only documents
-that are still in different components. It has no caps, so no link between
-components is missed. Both passes leave out pairs whose rarer shingles, those
-before a shared one, already differ too much.
+that are still in different components, and takes a pair at the first shingle
+that it shares, not at each. It has no caps, so no link between components is
+missed. Both passes leave out pairs whose rarer shingles, those before a shared
+one, already differ too much.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ PERCENT = 80
 # Shingles known to be frequent: at most this many are sent to the tasks (8 bytes each).
 FREQUENT_MOST = 1 << 20
 FREQUENT_FROM = 4
+# A pair is skipped at a shared shingle if it also shares one of this many before it.
+EARLIER = 4
 
 PROFILE = "id long, n int, own int, sum long, mix long, head long, bits binary, prefix array<long>"
 
@@ -135,15 +138,16 @@ def candidates(profile: DataFrame, firsts: DataFrame) -> DataFrame:
     follow for groups that share a shingle with another, and a group of several
     has a token of its own.
     """
-    grouped = firsts.groupBy("n", "head").agg(F.min("id").alias("group"), F.count("*").alias("members"))
+    group = F.xxhash64("n", "head").alias("group")
+    grouped = firsts.groupBy("n", "head").agg(F.min("id").alias("id"), F.count("*").alias("members"))
     grouped = stored(grouped, "shingle-groups")
-    others = profile.select("id").join(grouped.select(F.col("group").alias("id")), "id", "left_anti")
-    spread = without_ids(profile, others, "id").select(F.posexplode("prefix").alias("at", "token"), F.col("id").alias("group"))
+    others = profile.select("id").join(grouped.select("id"), "id", "left_anti")
+    spread = without_ids(profile.filter("id IS NOT NULL"), others, "id").select(F.posexplode("prefix").alias("at", "token"), group)
     token = Window.partitionBy("token")
     shared = spread.withColumns({"least": F.min("group").over(token), "most": F.max("group").over(token)})
     shared = shared.filter("least < most").select("token", "at", "group")
-    large = grouped.filter("members > 1").select(F.xxhash64("group", "n").alias("token"), F.lit(0).alias("at"), "group")
-    members = firsts.join(grouped, ["n", "head"]).select("id", "n", "own", "group")
+    large = grouped.filter("members > 1").select(F.xxhash64("id", "n").alias("token"), F.lit(0).alias("at"), group)
+    members = firsts.select("id", "n", "own", group)
     return shared.unionByName(large).join(members, "group").select("token", "at", "id", "n", "own")
 
 
@@ -156,6 +160,26 @@ def within_reach(percent: int) -> Column:
     return (100 + percent) * F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b")) >= percent * (F.col("n") + F.col("n_b"))
 
 
+def apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents in different components that may reach the threshold.
+
+    ``placed`` are offers with the ``component`` of their document. Documents that also
+    share one of the few tokens before a common one are a pair there already. The first
+    token that two documents share is never skipped, so every pair comes about, and
+    mostly once, however much it shares.
+    """
+    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    earlier = Window.partitionBy("id").orderBy("at", "token").rowsBetween(-EARLIER, -1)
+    placed = placed.join(split.select("token"), "token", "left_semi").select(
+        "token", "at", "id", "n", "component", F.collect_list("token").over(earlier).alias("before")
+    )
+    placed = stored(placed, "split-candidates")
+    other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in placed.columns if c != "token"])
+    new = ~F.arrays_overlap("before", "before_b")
+    pairs = placed.join(other, "token").filter((F.col("component") < F.col("component_b")) & within_reach(percent) & new)
+    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+
+
 def shingle_table(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """(``id``, ``items``): each document's set."""
 
@@ -230,11 +254,7 @@ def near_copies(
     contracted = connected_components(links)
     placed = offers.join(contracted, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed, "placed-candidates")
-    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = placed.join(split.select("token"), "token", "left_semi")
-    other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("at", "id", "n", "component")])
-    pairs = placed.join(other, "token").filter((F.col("component") < F.col("component_b")) & within_reach(percent))
-    found = linked(pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")))
+    found = linked(apart(placed, percent))
     links = contracted.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(found)
 
     component = connected_components(links).select(F.col("id").alias("first"), "component")

@@ -1,5 +1,7 @@
 """Repeated identifiers, clashing columns and very long texts, all made up for the tests."""
 
+import itertools
+import random
 import time
 
 import numpy as np
@@ -7,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cohortkit.llm import decontamination, exact_dedup, warc, word_hashes
+from cohortkit.llm import decontamination, exact_dedup, ngram_join, warc, word_hashes
 from cohortkit.llm.pseudonyms import VALUE
 from cohortkit.session import fresh_path
 
@@ -56,3 +58,32 @@ def test_near_copies_with_a_shared_identifier_keep_each_text(spark):
     rows = [(1, a), (5, a + " x"), (2, b), (5, b + " and a different ending of it all")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.text[:3] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {a[:3], b[:3]}
+
+
+def test_near_copies_around_the_threshold(spark):
+    # Made-up texts: copies of one, each with words replaced, so that some links only hold between copies.
+    draw = random.Random(3)
+    base = [f"w{draw.randrange(60)}" for _ in range(150)]
+    texts = []
+    for i in range(70):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randrange(8)):
+            words[at] = f"x{draw.randrange(40)}"
+        texts.append(words[draw.randrange(12) :])
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in texts]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    first = list(range(70))
+    for a, b in itertools.combinations(range(70), 2):
+        if first[a] != first[b] and linked(a, b):
+            low, high = sorted((first[a], first[b]))
+            first = [low if x == high else x for x in first]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[::7], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in ngram_join.near_copies(docs).collect()}
+    assert len(set(first)) > 3 and found == set(enumerate(first))
+
+
+def test_documents_that_share_much_are_one_pair(spark):
+    offers = [(token, token, i, 300, i) for i in range(3) for token in range(50)]
+    placed = spark.createDataFrame(offers, "token long, at int, id long, n int, component long")
+    assert sorted(map(tuple, ngram_join.apart(placed, 80).collect())) == [(0, 1), (0, 2), (1, 2)]
